@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagefeed.functions.time import ReportWindow
-from pagefeed.operators import audits, keyed, lookups, reports
-from pagefeed.session import use_utc
-from pagefeed.sources.tables import read_page_creations
+from pagefeed.operators import audits, decode, keyed, lookups, reports
+from pagefeed.plans import ingest
+from pagefeed.session import fresh_path, use_utc
+from pagefeed.sources.tables import read_event_lines, read_page_creations
 
 DEFAULT_AS_OF = "2026-05-09 06:30:00"
 DEFAULT_FIRST = "2026-05-04 07:00:00"
@@ -162,3 +163,45 @@ def late_arrivals(spark: SparkSession, data_dir: str,
                   lateness_hours: float = DEFAULT_LATENESS_HOURS) -> DataFrame:
     """Writes that arrived more than the lateness allowance behind earlier arrivals."""
     return audits.late_arrivals(_log(spark, data_dir), int(lateness_hours * 3600))
+
+
+# Raw feed.
+
+def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the raw feed decoded into the seven typed event fields."""
+    return decode.decode_events(read_event_lines(use_utc(spark), data_dir))
+
+
+def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines that cannot reach the general table, with reason and last table reached."""
+    lines = read_event_lines(use_utc(spark), data_dir)
+    return decode.rejected_events(decode.decode_events(lines, keep_value=True))
+
+
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[SparkSession, dict[str, str]]:
+    lines = read_event_lines(use_utc(spark), data_dir)
+    return spark, ingest.ingest_lines(lines, fresh_path(spark, "ingest"))
+
+
+def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch ingest of the raw feed into the keyed tables and quarantine; returns general."""
+    spark, paths = _ingest(spark, data_dir)
+    return spark.read.parquet(paths["general"])
+
+
+def ingest_page_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page_domain table written by the batch ingest of the raw feed."""
+    spark, paths = _ingest(spark, data_dir)
+    return spark.read.parquet(paths["page_domain"])
+
+
+def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages table written by the batch ingest of the raw feed."""
+    spark, paths = _ingest(spark, data_dir)
+    return spark.read.parquet(paths["pages"])
+
+
+def ingest_info_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The info_per_date table written by the batch ingest of the raw feed."""
+    spark, paths = _ingest(spark, data_dir)
+    return spark.read.parquet(paths["info_per_date"])

@@ -3,7 +3,8 @@
 import pytest
 
 from pagefeed import jobs
-from pagefeed.operators import audits, keyed, lookups, reports
+from pagefeed.operators import audits, decode, keyed, lookups, reports
+from pagefeed.plans import ingest
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -47,3 +48,20 @@ def test_late_arrivals_split_into_many_seq_ranges(spark, sf_dir):
     log = jobs.read_page_creations(spark, sf_dir)
     assert_same_rows(audits.late_arrivals(log, rows_per_range=700), sf_dir,
                      audits.LATE_ARRIVALS_SQL)
+
+
+RAW_FEED_CASES = {
+    "decode_events": decode.DECODE_EVENTS_SQL,
+    "rejected_events": decode.REJECTED_EVENTS_SQL,
+    "ingest_event_lines": ingest.INGEST_GENERAL_SQL,
+    "ingest_page_domain": ingest.INGEST_PAGE_DOMAIN_SQL,
+    "ingest_pages": ingest.INGEST_PAGES_SQL,
+    "ingest_info_per_date": ingest.INGEST_INFO_PER_DATE_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(RAW_FEED_CASES))
+def test_raw_feed_job_matches_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, RAW_FEED_CASES[name])
