@@ -7,10 +7,13 @@ Defaults describe the landed sample period (2026-05-04 to 2026-05-14 UTC); pass
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagefeed.functions.time import ReportWindow
-from pagefeed.operators import audits, decode, keyed, lookups, reports
-from pagefeed.plans import ingest
+from pagefeed.functions.time import HOUR, ReportWindow, to_utc
+from pagefeed.operators import audits, decode, keyed, lookups, reports, sliding
+from pagefeed.plans import compaction, export, ingest, refresh
+from pagefeed.plans.report_store import ReportStore
+from pagefeed.schemas import EVENT_COLUMNS
 from pagefeed.session import fresh_path, use_utc
 from pagefeed.sources.tables import read_event_lines, read_page_creations
 
@@ -205,3 +208,114 @@ def ingest_info_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The info_per_date table written by the batch ingest of the raw feed."""
     spark, paths = _ingest(spark, data_dir)
     return spark.read.parquet(paths["info_per_date"])
+
+
+# Report store: refresh, read-back, export, backfill and late data.
+
+def _store(spark: SparkSession, name: str = "reports") -> ReportStore:
+    return ReportStore(spark, fresh_path(spark, name))
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the three reports at ``as_of`` into a new store; returns the hourly rows written."""
+    store = _store(spark)
+    hours = refresh.refresh_reports(_general(spark, data_dir), as_of, store)
+    return refresh.written_hours(store, hours)
+
+
+def _refreshed_store(spark: SparkSession, data_dir: str, as_of) -> ReportStore:
+    store = _store(spark)
+    refresh.refresh_reports(_general(spark, data_dir), as_of, store)
+    return store
+
+
+def read_hourly_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh at ``as_of``, then read the stored hourly report back as the service shows it."""
+    hourly, _, _ = refresh.read_reports(_refreshed_store(spark, data_dir, as_of), as_of)
+    return hourly.drop("hour")
+
+
+def read_bot_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh at ``as_of``, then read the stored bot report back."""
+    return refresh.read_reports(_refreshed_store(spark, data_dir, as_of), as_of)[1]
+
+
+def read_top_creators_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh at ``as_of``, then read the stored top-creator report back."""
+    return refresh.read_reports(_refreshed_store(spark, data_dir, as_of), as_of)[2]
+
+
+def export_report_json(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh at ``as_of``, then export the three report reads as JSON files."""
+    store = _refreshed_store(spark, data_dir, as_of)
+    return export.export_report_json(store, as_of, fresh_path(spark, "export"))
+
+
+def backfill_reports(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
+                     last=DEFAULT_LAST) -> DataFrame:
+    """Fill a new store as hourly refreshes from ``first`` to ``last`` would have; returns the
+    stored hourly entries, one row per hour and domain."""
+    store = _store(spark)
+    refresh.backfill_reports(_general(spark, data_dir), first, last, store)
+    return refresh.flatten_statistics1(store.read("statistics1"))
+
+
+def sliding_bot_counts(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
+                       last=DEFAULT_LAST) -> DataFrame:
+    """Bot-created pages per domain for every hourly window of a period."""
+    return sliding.sliding_bot_counts(_general(spark, data_dir), first, last)
+
+
+def sliding_top_creators(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
+                         last=DEFAULT_LAST) -> DataFrame:
+    """The top twenty creators for every hourly window of a period."""
+    return sliding.sliding_top_creators(_general(spark, data_dir), first, last)
+
+
+def median_seq(log: DataFrame) -> int:
+    """The lower median of the log's seq values."""
+    return int(log.agg(F.percentile_approx("seq", 0.5, 1_000_000)).first()[0])
+
+
+def late_event_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       cut: int | None = None) -> DataFrame:
+    """Refresh at ``as_of`` over the log up to ``cut``, then at ``as_of + 1h`` over the whole
+    log, into one store; returns the stored hourly entries."""
+    log = _log(spark, data_dir)
+    cut = median_seq(log) if cut is None else cut
+    store = _store(spark)
+    refresh.refresh_reports(keyed.general_table(log.where(F.col("seq") <= cut)), as_of, store)
+    refresh.refresh_reports(keyed.general_table(log), to_utc(as_of) + HOUR, store)
+    return refresh.flatten_statistics1(store.read("statistics1")).drop("time_end")
+
+
+def ingest_and_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ingest the raw feed, refresh the reports over the general table it built, and return
+    the hourly counts of that refresh."""
+    spark, paths = _ingest(spark, data_dir)
+    general = spark.read.parquet(paths["general"])
+    store = _store(spark)
+    hours = refresh.refresh_reports(general, as_of, store)
+    return refresh.flatten_statistics1(refresh.written_hours(store, hours))
+
+
+# Maintenance of the general table.
+
+def compact_general_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write general partitioned by UTC event date; returns the written table."""
+    path = fresh_path(spark, "general-by-date")
+    compaction.compact_by_date(_general(spark, data_dir), path)
+    return spark.read.parquet(path).select(*EVENT_COLUMNS, compaction.DATE_COLUMN)
+
+
+def upsert_general_increment(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
+    """Build general from the log up to ``cut``, then upsert the rest of the log into it as a
+    new table version; returns the merged table."""
+    log = _log(spark, data_dir)
+    cut = median_seq(log) if cut is None else cut
+    root = fresh_path(spark, "general-versions")
+    keyed.general_table(log.where(F.col("seq") <= cut)).write.parquet(f"{root}/v0")
+    existing = spark.read.parquet(f"{root}/v0")
+    merged = compaction.merge_into(existing, log.where(F.col("seq") > cut))
+    merged.write.parquet(f"{root}/v1")
+    return spark.read.parquet(f"{root}/v1")

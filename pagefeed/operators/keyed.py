@@ -68,32 +68,26 @@ def info_per_date_table(writes: DataFrame) -> DataFrame:
     return keyed_table(writes, "info_per_date")
 
 
-def merge_increment(existing: DataFrame, increment: DataFrame, table: str = "general") -> DataFrame:
-    """Upsert a batch of writes into an existing keyed table, greater seq winning.
-
-    Writes of the increment that do not reach the table leave the existing row in place, and
-    merging the same increment twice gives the same table.
-    """
-    columns = TABLE_COLUMNS[table]
-    incoming = admitted(increment, table).select(*columns)
-    return last_write_wins(existing.select(*columns).unionByName(incoming),
-                           TABLE_KEYS[table], columns)
-
-
 _ADMIT_GENERAL = """domain IS NOT NULL AND page_id IS NOT NULL AND page_title IS NOT NULL
         AND review_date IS NOT NULL AND user_id IS NOT NULL AND user_is_bot IS NOT NULL
         AND user_text IS NOT NULL"""
 
-# Reference SQL: the general table, for cross-checking the aggregate-based winner pick.
-GENERAL_TABLE_SQL = f"""
+
+def general_table_sql(source: str = "page_creations") -> str:
+    """Reference SQL of the general table over a log relation named ``source``."""
+    return f"""
 SELECT seq, review_date, domain, page_id, page_title, user_id, user_text, user_is_bot
 FROM (
     SELECT *, row_number() OVER (PARTITION BY domain, page_id ORDER BY seq DESC) AS rn
-    FROM page_creations
+    FROM {source}
     WHERE {_ADMIT_GENERAL}
 ) WHERE rn = 1
 """
 
+
+# Reference SQL: the general table, for cross-checking the aggregate-based winner pick.
+GENERAL_TABLE_SQL = general_table_sql()
+
 # Reference SQL: the page_domain table.
 PAGE_DOMAIN_TABLE_SQL = """
 SELECT domain, page_id, seq

@@ -15,6 +15,7 @@ from pagefeed.operators.decode import DECODE_EVENTS_SQL, decode_events, events,
 from pagefeed.operators.keyed import (GENERAL_TABLE_SQL, INFO_PER_DATE_TABLE_SQL,
                                       PAGE_DOMAIN_TABLE_SQL, PAGES_TABLE_SQL, keyed_table,
                                       reaches)
+from pagefeed.operators.reports import HOURLY_DOMAIN_COUNTS_SQL
 from pagefeed.schemas import TABLE_ORDER
 
 QUARANTINE = "rejected"
@@ -56,3 +57,8 @@ INGEST_GENERAL_SQL = _keyed_over_decoded(GENERAL_TABLE_SQL)
 INGEST_PAGE_DOMAIN_SQL = _keyed_over_decoded(PAGE_DOMAIN_TABLE_SQL)
 INGEST_PAGES_SQL = _keyed_over_decoded(PAGES_TABLE_SQL)
 INGEST_INFO_PER_DATE_SQL = _keyed_over_decoded(INFO_PER_DATE_TABLE_SQL)
+
+# Reference SQL: the hourly counts of a refresh at the default as_of over the ingested table.
+INGEST_AND_REFRESH_SQL = (
+    f"WITH page_creations AS (SELECT * EXCLUDE (malformed) FROM ({DECODE_EVENTS_SQL})) "
+    f"SELECT * FROM ({HOURLY_DOMAIN_COUNTS_SQL})")

@@ -8,7 +8,6 @@ by ``spark.checkpoint.dir`` so that any executor, and a restarted driver, can re
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -32,8 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to the other executors.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if configured and not context_dir:
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or context_dir
     if configured:
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -68,12 +69,3 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
         return F.broadcast(df)
     return df
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

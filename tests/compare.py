@@ -23,12 +23,14 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if hasattr(value, "asDict"):
+        return tuple((k, _norm(v)) for k, v in zip(value.__fields__, value))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple((k, _norm(v)) for k, v in value.items())
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        return tuple((k, _norm(v)) for k, v in zip(value.__fields__, value))
     if isinstance(value, float) and math.isnan(value):
         return None
     return value

@@ -3,8 +3,8 @@
 import pytest
 
 from pagefeed import jobs
-from pagefeed.operators import audits, decode, keyed, lookups, reports
-from pagefeed.plans import ingest
+from pagefeed.operators import audits, decode, keyed, lookups, reports, sliding
+from pagefeed.plans import compaction, ingest, refresh
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -65,3 +65,23 @@ RAW_FEED_CASES = {
 def test_raw_feed_job_matches_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, RAW_FEED_CASES[name])
+
+
+STORE_CASES = {
+    "refresh_reports": refresh.REFRESH_REPORTS_SQL,
+    "read_hourly_report": refresh.READ_HOURLY_REPORT_SQL,
+    "read_bot_report": refresh.READ_BOT_REPORT_SQL,
+    "read_top_creators_report": refresh.READ_TOP_CREATORS_REPORT_SQL,
+    "late_event_refresh": refresh.LATE_EVENT_REFRESH_SQL,
+    "backfill_reports": sliding.BACKFILL_HOURLY_COUNTS_SQL,
+    "sliding_bot_counts": sliding.SLIDING_BOT_COUNTS_SQL,
+    "sliding_top_creators": sliding.SLIDING_TOP_CREATORS_SQL,
+    "compact_general_by_date": compaction.COMPACT_GENERAL_BY_DATE_SQL,
+    "upsert_general_increment": compaction.UPSERT_GENERAL_INCREMENT_SQL,
+    "ingest_and_refresh": ingest.INGEST_AND_REFRESH_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STORE_CASES))
+def test_store_job_matches_sql(spark, sf_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, sf_dir), sf_dir, STORE_CASES[name])
