@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefeed.functions.time import HOUR, ReportWindow, to_utc
-from pagefeed.operators import audits, decode, keyed, lookups, reports, sliding
-from pagefeed.plans import compaction, export, ingest, refresh
+from pagefeed.operators import audits, decode, keyed, lookups, reports, requests, sliding
+from pagefeed.plans import answers, compaction, export, ingest, refresh
 from pagefeed.plans.report_store import ReportStore
 from pagefeed.schemas import EVENT_COLUMNS
 from pagefeed.session import fresh_path, use_utc
-from pagefeed.sources.tables import read_event_lines, read_page_creations
+from pagefeed.sources.tables import read_api_requests, read_event_lines, read_page_creations
 
 DEFAULT_AS_OF = "2026-05-09 06:30:00"
 DEFAULT_FIRST = "2026-05-04 07:00:00"
@@ -319,3 +319,56 @@ def upsert_general_increment(spark: SparkSession, data_dir: str, cut: int | None
     merged = compaction.merge_into(existing, log.where(F.col("seq") > cut))
     merged.write.parquet(f"{root}/v1")
     return spark.read.parquet(f"{root}/v1")
+
+
+# Request logs.
+
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.parse_requests(read_api_requests(use_utc(spark), data_dir))
+
+
+def parse_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request body of both services validated, with its typed parameters."""
+    return _parsed(spark, data_dir)
+
+
+def batch_titles_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid titles-by-user request answered in one job."""
+    return requests.titles_by_user(_parsed(spark, data_dir), _general(spark, data_dir))
+
+
+def batch_domain_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid domain page-count request answered in one job."""
+    return requests.domain_page_counts(_parsed(spark, data_dir), _general(spark, data_dir))
+
+
+def batch_titles_by_page_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid title-by-page-id request answered in one job."""
+    return requests.titles_by_page_id(_parsed(spark, data_dir),
+                                      keyed.pages_table(_log(spark, data_dir)))
+
+
+def batch_pages_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid time-range request answered in one job, as a range join."""
+    return requests.pages_between(_parsed(spark, data_dir),
+                                  keyed.info_per_date_table(_log(spark, data_dir)))
+
+
+def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole lookup log answered as response documents; documents of requests that name a
+    file are also written as files."""
+    log = _log(spark, data_dir)
+    docs = answers.lookup_documents(_parsed(spark, data_dir), keyed.general_table(log),
+                                    keyed.page_domain_table(log), keyed.pages_table(log),
+                                    keyed.info_per_date_table(log))
+    out = fresh_path(spark, "lookup-answers")
+    docs.write.parquet(f"{out}/documents")
+    written = spark.read.parquet(f"{out}/documents")
+    answers.write_named_documents(written, f"{out}/files")
+    return written
+
+
+def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report log answered as documents, each request reading the store at its receipt."""
+    return answers.answer_report_requests(_parsed(spark, data_dir), _general(spark, data_dir),
+                                          _store(spark))

@@ -89,11 +89,15 @@ def _typed(path: str, json_type: str, value: str) -> str:
 DECODE_EVENTS_SQL = f"""
 WITH d AS (
     SELECT seq, value, substr(value, 6) AS p FROM event_lines WHERE starts_with(value, 'data')),
+j0 AS (
+    SELECT seq, value, coalesce(json_valid(p), false) AS ok,
+           CAST(CASE WHEN json_valid(p) THEN p ELSE 'null' END AS JSON) AS j
+    FROM d),
 j AS (
-    SELECT seq, value,
-           CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN CAST(p AS JSON) END AS j
-    FROM d)
-SELECT seq, j IS NULL AS malformed,
+    SELECT seq, value, NOT (ok AND json_type(j) = 'OBJECT') AS malformed,
+           CASE WHEN ok AND json_type(j) = 'OBJECT' THEN j ELSE CAST('{{}}' AS JSON) END AS j
+    FROM j0)
+SELECT seq, malformed,
        {_typed('$.rev_timestamp', "'VARCHAR'",
                "CASE WHEN regexp_full_match(j->>'$.rev_timestamp', "
                "'[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z') "

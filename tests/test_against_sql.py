@@ -3,7 +3,7 @@
 import pytest
 
 from pagefeed import jobs
-from pagefeed.operators import audits, decode, keyed, lookups, reports, sliding
+from pagefeed.operators import audits, decode, keyed, lookups, reports, requests, sliding
 from pagefeed.plans import compaction, ingest, refresh
 from tests.compare import assert_same_rows
 
@@ -85,3 +85,19 @@ STORE_CASES = {
 @pytest.mark.parametrize("name", sorted(STORE_CASES))
 def test_store_job_matches_sql(spark, sf_dir, name):
     assert_same_rows(getattr(jobs, name)(spark, sf_dir), sf_dir, STORE_CASES[name])
+
+
+REQUEST_CASES = {
+    "parse_api_requests": requests.PARSE_API_REQUESTS_SQL,
+    "batch_titles_by_user": requests.BATCH_TITLES_BY_USER_SQL,
+    "batch_domain_page_counts": requests.BATCH_DOMAIN_PAGE_COUNTS_SQL,
+    "batch_titles_by_page_id": requests.BATCH_TITLES_BY_PAGE_ID_SQL,
+    "batch_pages_between": requests.BATCH_PAGES_BETWEEN_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REQUEST_CASES))
+def test_request_job_matches_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, REQUEST_CASES[name])
