@@ -15,7 +15,9 @@ from pagefeed.plans import answers, compaction, export, ingest, refresh
 from pagefeed.plans.report_store import ReportStore
 from pagefeed.schemas import EVENT_COLUMNS
 from pagefeed.session import fresh_path, use_utc
-from pagefeed.sources.tables import read_api_requests, read_event_lines, read_page_creations
+from pagefeed.sources.tables import (read_api_requests, read_event_lines, read_page_creations,
+                                     table_path)
+from pagefeed.streaming import feed, general_stream, hourly_stream, refresh_stream
 
 DEFAULT_AS_OF = "2026-05-09 06:30:00"
 DEFAULT_FIRST = "2026-05-04 07:00:00"
@@ -372,3 +374,48 @@ def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report log answered as documents, each request reading the store at its receipt."""
     return answers.answer_report_requests(_parsed(spark, data_dir), _general(spark, data_dir),
                                           _store(spark))
+
+
+# Streaming.
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed raw feed as a stream (all that has landed, then stop); returns general."""
+    use_utc(spark)
+    root = fresh_path(spark, "stream-ingest")
+    _run(feed.start_feed_ingest(spark, table_path(data_dir, "event_lines"), f"{root}/tables",
+                                f"{root}/checkpoint"))
+    return feed.read_table(spark, f"{root}/tables", "general")
+
+
+def stream_upsert_general(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain general from the typed log read as a stream; returns the table."""
+    use_utc(spark)
+    root = fresh_path(spark, "stream-general")
+    _run(general_stream.start_general_upserts(spark, table_path(data_dir, "page_creations"),
+                                              f"{root}/tables", f"{root}/checkpoint"))
+    return general_stream.read_general(spark, f"{root}/tables")
+
+
+def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count landed writes per hour and domain as a stream with an eight-hour watermark."""
+    use_utc(spark)
+    root = fresh_path(spark, "stream-hourly")
+    _run(hourly_stream.start_hourly_counts(spark, table_path(data_dir, "page_creations"),
+                                           f"{root}/counts", f"{root}/checkpoint"))
+    return hourly_stream.read_counts(spark, f"{root}/counts")
+
+
+def stream_refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the reports from a stream of the typed log; returns the stored hourly entries."""
+    use_utc(spark)
+    root = fresh_path(spark, "stream-refresh")
+    store = ReportStore(spark, f"{root}/store")
+    _run(refresh_stream.start_stream_refresh(spark, table_path(data_dir, "page_creations"),
+                                             f"{root}/tables", store, f"{root}/checkpoint"))
+    return refresh.flatten_statistics1(store.read("statistics1"))

@@ -21,8 +21,16 @@ TOP_K = 20
 
 
 def window_rows(general: DataFrame, window: ReportWindow) -> DataFrame:
-    """General rows with ``lo <= review_date <= hi``."""
-    return general.where(window.contains("review_date"))
+    """General rows with ``lo <= review_date <= hi``.
+
+    When ``general`` is the date-partitioned materialisation (it has ``event_date``), the
+    matching date range is added as a partition filter, so only the window's dates are read.
+    """
+    rows = general.where(window.contains("review_date"))
+    if "event_date" in general.columns:
+        rows = rows.where(F.col("event_date").between(F.lit(window.lo.date()),
+                                                      F.lit(window.hi.date())))
+    return rows
 
 
 def hourly_domain_counts(general: DataFrame, window: ReportWindow) -> DataFrame:
