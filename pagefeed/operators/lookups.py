@@ -95,3 +95,20 @@ SELECT review_date, user_id, page_id, page_title FROM info_per_date
 WHERE review_date > TIMESTAMPTZ '2026-05-08 23:00:00+00'
   AND review_date < TIMESTAMPTZ '2026-05-09 05:00:00+00'
 """
+
+DOMAINS_DOCUMENT_SQL = f"""
+WITH page_domain AS ({PAGE_DOMAIN_TABLE_SQL})
+SELECT coalesce(list_sort(list(DISTINCT domain)), []) AS domains FROM page_domain
+"""
+
+TITLES_BY_USER_DOCUMENT_SQL = f"""
+SELECT coalesce(list_sort(list(page_title)), []) AS page_titles FROM ({TITLES_BY_USER_SQL})
+"""
+
+PAGES_BETWEEN_DOCUMENT_SQL = f"""
+SELECT coalesce(list({{'page_id': page_id,
+                      'review_date': strftime(review_date, '%Y-%m-%d %H:%M:%S'),
+                      'page_title': page_title, 'user_id': user_id}}
+                     ORDER BY review_date, user_id), []) AS info
+FROM ({PAGES_BETWEEN_SQL})
+"""

@@ -24,6 +24,9 @@ CASES = {
     "domain_page_count_keyed": lookups.DOMAIN_PAGE_COUNT_KEYED_SQL,
     "title_by_page_id": lookups.TITLE_BY_PAGE_ID_SQL,
     "pages_between": lookups.PAGES_BETWEEN_SQL,
+    "domains_document": lookups.DOMAINS_DOCUMENT_SQL,
+    "titles_by_user_document": lookups.TITLES_BY_USER_DOCUMENT_SQL,
+    "pages_between_document": lookups.PAGES_BETWEEN_DOCUMENT_SQL,
     "superseded_writes": audits.SUPERSEDED_WRITES_SQL,
     "page_id_collisions": audits.PAGE_ID_COLLISIONS_SQL,
     "same_second_collisions": audits.SAME_SECOND_COLLISIONS_SQL,
