@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagefeed.functions.time import HOUR, ReportWindow, to_utc
+from pagefeed.functions.time import HOUR, ReportWindow, to_utc, ts_lit
 from pagefeed.operators import audits, decode, keyed, lookups, reports, requests, sliding
 from pagefeed.plans import answers, compaction, export, ingest, refresh
 from pagefeed.plans.report_store import ReportStore
@@ -38,6 +38,23 @@ def _general(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.general_table(_log(spark, data_dir))
 
 
+def _window_general(spark: SparkSession, data_dir: str, window: ReportWindow) -> DataFrame:
+    """The general rows of one report window, resolving only the keys written in it."""
+    return keyed.general_between(_log(spark, data_dir), ts_lit(window.lo), ts_lit(window.hi))
+
+
+def _materialized_general(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General written once, partitioned by event date, for plans that read it several times.
+
+    Resolving the last write per key is the most expensive step of every report; a plan that
+    reads general in several branches reads this table instead of resolving the log again in
+    each branch, and its window filters are pushed down to the date partitions.
+    """
+    path = fresh_path(spark, "general-by-date")
+    compaction.compact_by_date(_general(spark, data_dir), path)
+    return compaction.read_by_date(spark, path)
+
+
 # Keyed tables from the typed log.
 
 def table_general(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,17 +81,20 @@ def table_info_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_domain_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Pages per hour and domain in the lagged six-hour window of ``as_of``."""
-    return reports.hourly_domain_counts(_general(spark, data_dir), ReportWindow.at(as_of))
+    window = ReportWindow.at(as_of)
+    return reports.hourly_domain_counts(_window_general(spark, data_dir, window), window)
 
 
 def bot_pages_by_domain(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Bot-created pages per active domain in the lagged six-hour window of ``as_of``."""
-    return reports.bot_pages_by_domain(_general(spark, data_dir), ReportWindow.at(as_of))
+    window = ReportWindow.at(as_of)
+    return reports.bot_pages_by_domain(_window_general(spark, data_dir, window), window)
 
 
 def top_creators(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The top twenty creators of the lagged six-hour window of ``as_of``."""
-    return reports.top_creators(_general(spark, data_dir), ReportWindow.at(as_of))
+    window = ReportWindow.at(as_of)
+    return reports.top_creators(_window_general(spark, data_dir, window), window)
 
 
 def top_creators_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,13 +241,14 @@ def _store(spark: SparkSession, name: str = "reports") -> ReportStore:
 def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Refresh the three reports at ``as_of`` into a new store; returns the hourly rows written."""
     store = _store(spark)
-    hours = refresh.refresh_reports(_general(spark, data_dir), as_of, store)
+    general = _window_general(spark, data_dir, ReportWindow.at(as_of))
+    hours = refresh.refresh_reports(general, as_of, store)
     return refresh.written_hours(store, hours)
 
 
 def _refreshed_store(spark: SparkSession, data_dir: str, as_of) -> ReportStore:
     store = _store(spark)
-    refresh.refresh_reports(_general(spark, data_dir), as_of, store)
+    refresh.refresh_reports(_window_general(spark, data_dir, ReportWindow.at(as_of)), as_of, store)
     return store
 
 
@@ -258,7 +279,7 @@ def backfill_reports(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
     """Fill a new store as hourly refreshes from ``first`` to ``last`` would have; returns the
     stored hourly entries, one row per hour and domain."""
     store = _store(spark)
-    refresh.backfill_reports(_general(spark, data_dir), first, last, store)
+    refresh.backfill_reports(_materialized_general(spark, data_dir), first, last, store)
     return refresh.flatten_statistics1(store.read("statistics1"))
 
 
@@ -271,7 +292,7 @@ def sliding_bot_counts(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
 def sliding_top_creators(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
                          last=DEFAULT_LAST) -> DataFrame:
     """The top twenty creators for every hourly window of a period."""
-    return sliding.sliding_top_creators(_general(spark, data_dir), first, last)
+    return sliding.sliding_top_creators(_materialized_general(spark, data_dir), first, last)
 
 
 def median_seq(log: DataFrame) -> int:
@@ -286,8 +307,11 @@ def late_event_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     log = _log(spark, data_dir)
     cut = median_seq(log) if cut is None else cut
     store = _store(spark)
-    refresh.refresh_reports(keyed.general_table(log.where(F.col("seq") <= cut)), as_of, store)
-    refresh.refresh_reports(keyed.general_table(log), to_utc(as_of) + HOUR, store)
+    for writes, at in ((log.where(F.col("seq") <= cut), to_utc(as_of)),
+                       (log, to_utc(as_of) + HOUR)):
+        window = ReportWindow.at(at)
+        general = keyed.general_between(writes, ts_lit(window.lo), ts_lit(window.hi))
+        refresh.refresh_reports(general, at, store)
     return refresh.flatten_statistics1(store.read("statistics1")).drop("time_end")
 
 
@@ -372,8 +396,8 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report log answered as documents, each request reading the store at its receipt."""
-    return answers.answer_report_requests(_parsed(spark, data_dir), _general(spark, data_dir),
-                                          _store(spark))
+    return answers.answer_report_requests(_parsed(spark, data_dir),
+                                          _materialized_general(spark, data_dir), _store(spark))
 
 
 # Streaming.

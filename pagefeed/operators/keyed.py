@@ -53,6 +53,28 @@ def general_table(writes: DataFrame) -> DataFrame:
     return keyed_table(writes, "general")
 
 
+# Largest number of candidate keys broadcast by :func:`general_between` (after counting them).
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def general_between(writes: DataFrame, lo_column, hi_column) -> DataFrame:
+    """The general rows whose event time lies in ``[lo, hi]`` (two timestamp Columns),
+    without resolving every key of the log.
+
+    A key's winning write can only lie in the range if the key has an admitted write there, so
+    the candidates are the keys of the range's writes (a scan whose time filter is pushed down
+    to the files).  Only the writes of those keys are resolved: through a broadcast semi-join
+    when the counted candidates fit in ``MAX_BROADCAST_KEYS``, else through a shuffled one.
+    The result equals ``general_table(writes)`` filtered to the range.
+    """
+    key = TABLE_KEYS["general"]
+    in_range = F.col("review_date").between(lo_column, hi_column)
+    candidates = admitted(writes, "general").where(in_range).select(*key).distinct()
+    if candidates.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        candidates = F.broadcast(candidates)
+    return general_table(writes.join(candidates, key, "left_semi")).where(in_range)
+
+
 def page_domain_table(writes: DataFrame) -> DataFrame:
     """The last page written for each domain."""
     return keyed_table(writes, "page_domain")

@@ -14,25 +14,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagefeed.functions.time import ReportWindow, hour_start, plus_hours, ts_lit
+from pagefeed.functions.time import ReportWindow, hour_start, plus_hours, to_utc, ts_lit
 from pagefeed.operators.keyed import GENERAL_TABLE_SQL
 
 TOP_K = 20
 
 
-def window_rows(general: DataFrame, window: ReportWindow) -> DataFrame:
+def rows_between(general: DataFrame, lo, hi) -> DataFrame:
     """General rows with ``lo <= review_date <= hi``.
 
     When ``general`` is the date-partitioned materialisation (it has ``event_date``), the
-    matching date range is added as a partition filter, so only the window's dates are read.
+    matching date range is added as a partition filter, so only those dates are read.
     """
-    rows = general.where(window.contains("review_date"))
+    rows = general.where(F.col("review_date").between(ts_lit(lo), ts_lit(hi)))
     if "event_date" in general.columns:
-        rows = rows.where(F.col("event_date").between(F.lit(window.lo.date()),
-                                                      F.lit(window.hi.date())))
+        rows = rows.where(F.col("event_date").between(F.lit(to_utc(lo).date()),
+                                                      F.lit(to_utc(hi).date())))
     return rows
 
 
+def window_rows(general: DataFrame, window: ReportWindow) -> DataFrame:
+    """General rows of a report window, both ends included."""
+    return rows_between(general, window.lo, window.hi)
+
+
 def hourly_domain_counts(general: DataFrame, window: ReportWindow) -> DataFrame:
     """Pages per hour and domain.  An event exactly at ``hi`` yields a seventh, one-second hour."""
     start = hour_start("review_date")
@@ -90,21 +95,16 @@ def top_creators_all_time(general: DataFrame, k: int = TOP_K) -> DataFrame:
 def creator_totals(general: DataFrame) -> DataFrame:
     """Per creator: chosen name, number of names, pages, distinct titles and bot pages.
 
-    Distinct counts are exact.  Each is taken on a pre-deduplicated (user, value) projection so
-    that one user holding a third of all rows is spread over many tasks by value before the
-    per-user merge.
+    One aggregate pass; the two exact distinct counts are planned by Spark as one expanded
+    aggregation with map-side pre-deduplication of (user, value), so a user holding a third of
+    all rows is reduced per partition before the shuffle.
     """
-    base = general.groupBy("user_id").agg(
+    return general.groupBy("user_id").agg(
         F.min("user_text").alias("user_name"),
+        F.count_distinct("user_text").alias("name_count"),
         F.count(F.lit(1)).alias("pages_created"),
+        F.count_distinct("page_title").alias("page_count"),
         F.count_if(F.col("user_is_bot")).cast("bigint").alias("bot_pages"))
-    names = (general.select("user_id", "user_text").distinct()
-             .groupBy("user_id").agg(F.count(F.lit(1)).alias("name_count")))
-    titles = (general.select("user_id", "page_title").distinct()
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("page_count")))
-    return (base.join(names, "user_id").join(titles, "user_id")
-            .select("user_id", "user_name", "name_count", "pages_created", "page_count",
-                    "bot_pages"))
 
 
 def domain_totals(general: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pagefeed.functions.time import HOUR, floor_hour, hour_start, plus_hours, ts_lit
 from pagefeed.operators.keyed import GENERAL_TABLE_SQL
-from pagefeed.operators.reports import TOP_K
+from pagefeed.operators.reports import TOP_K, rows_between
 
 WINDOW_HOURS = 6
 LAG_HOURS = 1
@@ -30,7 +30,7 @@ def _covering_rows(general: DataFrame, first, last) -> DataFrame:
     """Rows that fall in at least one window of the runs ``first .. last``."""
     lo = floor_hour(first) - (WINDOW_HOURS + LAG_HOURS) * HOUR
     hi = floor_hour(last) - LAG_HOURS * HOUR
-    return general.where(F.col("review_date").between(ts_lit(lo), ts_lit(hi)))
+    return rows_between(general, lo, hi)
 
 
 def _with_hour_bucket(rows: DataFrame) -> DataFrame:
@@ -114,8 +114,7 @@ def backfill_hourly_counts(general: DataFrame, first, last) -> DataFrame:
     """
     lo = floor_hour(first) - (WINDOW_HOURS + LAG_HOURS) * HOUR
     final = floor_hour(last) - LAG_HOURS * HOUR
-    t = F.col("review_date")
-    rows = general.where(((t >= ts_lit(lo)) & (t < ts_lit(final))) | (t == ts_lit(final)))
+    rows = rows_between(general, lo, final)
     start = hour_start("review_date")
     return (rows.groupBy(start.alias("time_start"), "domain")
             .agg(F.count(F.lit(1)).alias("page_count"))

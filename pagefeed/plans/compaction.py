@@ -17,6 +17,8 @@ from pagefeed.schemas import EVENT_COLUMNS, TABLE_KEYS
 from pagefeed.session import shared_dir
 
 DATE_COLUMN = "event_date"
+# Files (and tasks) per date when writing the date-partitioned table.
+DATE_SPREAD = 8
 
 
 def with_event_date(general: DataFrame) -> DataFrame:
@@ -24,9 +26,13 @@ def with_event_date(general: DataFrame) -> DataFrame:
 
 
 def _write_dates(table: DataFrame, path: str, dynamic: bool) -> None:
-    # Range-partitioning by (date, key) gives each task few dates, and spreads a busy date over
-    # several tasks, so neither the file count nor one task's size grows with the largest date.
-    writer = (table.repartitionByRange(DATE_COLUMN, "domain", "page_id")
+    # Hash-partitioning by date plus a bounded salt of the key gives each task one date and
+    # spreads a busy date over DATE_SPREAD tasks, so neither the file count nor one task's size
+    # grows with the largest date; sorting by event time inside a file tightens the per-row-group
+    # statistics that window filters are pushed down to.
+    salt = F.pmod(F.xxhash64("domain", "page_id"), F.lit(DATE_SPREAD))
+    writer = (table.repartition(DATE_COLUMN, salt)
+              .sortWithinPartitions(DATE_COLUMN, "review_date")
               .write.mode("overwrite").partitionBy(DATE_COLUMN))
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -38,6 +44,11 @@ def compact_by_date(general: DataFrame, path: str) -> None:
     _write_dates(with_event_date(general), path, dynamic=False)
 
 
+def read_by_date(spark, path: str) -> DataFrame:
+    """The date-partitioned general table; window filters prune dates and row groups."""
+    return spark.read.parquet(path).select(*EVENT_COLUMNS, DATE_COLUMN)
+
+
 def merge_into(existing: DataFrame, increment: DataFrame) -> DataFrame:
     """The general table after upserting ``increment`` (log rows) into ``existing``.
 
