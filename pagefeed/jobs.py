@@ -121,7 +121,8 @@ def domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titles_by_user(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID) -> DataFrame:
     """Every page a user created, repeated titles kept."""
-    return lookups.titles_by_user(_general(spark, data_dir), user_id)
+    mine = F.col("user_id") == F.lit(user_id).cast("bigint")
+    return lookups.titles_by_user(keyed.general_where(_log(spark, data_dir), mine), user_id)
 
 
 def domain_page_count(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:

@@ -57,37 +57,26 @@ def general_table(writes: DataFrame) -> DataFrame:
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def general_between(writes: DataFrame, lo_column, hi_column) -> DataFrame:
-    """The general rows whose event time lies in ``[lo, hi]`` (two timestamp Columns),
-    without resolving every key of the log.
-
-    A key's winning write can only lie in the range if the key has an admitted write there, so
-    the candidates are the keys of the range's writes (a scan whose time filter is pushed down
-    to the files).  Only the writes of those keys are resolved: through a broadcast semi-join
-    when the counted candidates fit in ``MAX_BROADCAST_KEYS``, else through a shuffled one.
-    The result equals ``general_table(writes)`` filtered to the range.
+def general_where(writes: DataFrame, condition: Column) -> DataFrame:
+    """The general rows satisfying ``condition`` (on the row's own values), without resolving
+    every key of the log.
+
+    A key's winning write can only satisfy the condition if the key has an admitted write that
+    does, so the candidates are the keys of such writes (a scan whose filter is pushed down to
+    the files).  Only the writes of those keys are resolved: through a broadcast semi-join when
+    the counted candidates fit in ``MAX_BROADCAST_KEYS``, else through a shuffled one.  The
+    result equals ``general_table(writes).where(condition)``.
     """
     key = TABLE_KEYS["general"]
-    in_range = F.col("review_date").between(lo_column, hi_column)
-    candidates = admitted(writes, "general").where(in_range).select(*key).distinct()
+    candidates = admitted(writes, "general").where(condition).select(*key).distinct()
     if candidates.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
         candidates = F.broadcast(candidates)
-    return general_table(writes.join(candidates, key, "left_semi")).where(in_range)
+    return general_table(writes.join(candidates, key, "left_semi")).where(condition)
 
 
-def page_domain_table(writes: DataFrame) -> DataFrame:
-    """The last page written for each domain."""
-    return keyed_table(writes, "page_domain")
-
-
-def pages_table(writes: DataFrame) -> DataFrame:
-    """The last title written for each page id, across all domains."""
-    return keyed_table(writes, "pages")
-
-
-def info_per_date_table(writes: DataFrame) -> DataFrame:
-    """The last page each user created in each second."""
-    return keyed_table(writes, "info_per_date")
+def general_between(writes: DataFrame, lo_column: Column, hi_column: Column) -> DataFrame:
+    """The general rows whose event time lies in ``[lo, hi]`` (see :func:`general_where`)."""
+    return general_where(writes, F.col("review_date").between(lo_column, hi_column))
 
 
 _ADMIT_GENERAL = """domain IS NOT NULL AND page_id IS NOT NULL AND page_title IS NOT NULL
