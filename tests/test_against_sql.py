@@ -34,16 +34,11 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, sf_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf_dir), sf_dir, CASES[name])
-
-
-@pytest.mark.parametrize("name", ["table_general", "top_creators", "late_arrivals",
-                                  "superseded_writes"])
-def test_job_matches_sql_on_odd_rows(spark, data_root, name):
-    odd = f"{data_root}/odd"
-    assert_same_rows(getattr(jobs, name)(spark, odd), odd, CASES[name])
+def test_job_matches_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, CASES[name])
 
 
 def test_late_arrivals_split_into_many_seq_ranges(spark, sf_dir):
@@ -85,9 +80,11 @@ STORE_CASES = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STORE_CASES))
-def test_store_job_matches_sql(spark, sf_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf_dir), sf_dir, STORE_CASES[name])
+def test_store_job_matches_sql(spark, data_root, folder, name):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, STORE_CASES[name])
 
 
 REQUEST_CASES = {
