@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from pagefeed.operators.keyed import GENERAL_TABLE_SQL, admitted, last_write_wins
 from pagefeed.schemas import EVENT_COLUMNS, TABLE_KEYS
-from pagefeed.session import shared_dir
+from pagefeed.session import broadcast_if_bounded, shared_dir
 
 DATE_COLUMN = "event_date"
 # Files (and tasks) per date when writing the date-partitioned table.
 DATE_SPREAD = 8
+# Largest set of affected dates broadcast to the rewrite (after counting it).
+MAX_BROADCAST_DATES = 100_000
 
 
 def with_event_date(general: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def recompact(existing_path: str, increment: DataFrame, new_version_path: str) -
         # The rewrite reads the table it overwrites: cut the lineage with a reliable checkpoint
         # in the shared folder first, so a lost executor never re-reads half-written files.
         shared_dir(spark)
-        rewrite = (merged.join(F.broadcast(affected), DATE_COLUMN, "left_semi")
+        rewrite = (merged.join(broadcast_if_bounded(affected, MAX_BROADCAST_DATES), DATE_COLUMN,
+                               "left_semi")
                    .select(*merged.columns).checkpoint())
         _write_dates(rewrite, existing_path, dynamic=True)
         return existing_path
