@@ -41,7 +41,8 @@ def write_part(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(part_path(root, table, batch_id))
 
 
-def _parts(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+def read_parts(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Every written part of ``name``, unresolved (one row per winner of each micro-batch)."""
     path = f"{root}/{name}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -51,10 +52,10 @@ def _parts(spark: SparkSession, root: str, name: str, schema: T.StructType) -> D
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The current keyed ``table``: every part resolved by last write wins."""
-    parts = _parts(spark, root, table, table_schema(table))
+    parts = read_parts(spark, root, table, table_schema(table))
     return last_write_wins(parts, TABLE_KEYS[table], TABLE_COLUMNS[table])
 
 
 def read_quarantine(spark: SparkSession, root: str, name: str = "rejected") -> DataFrame:
     """Quarantined lines; a line is kept once even if its batch was written twice."""
-    return _parts(spark, root, name, QUARANTINE_SCHEMA).dropDuplicates(["seq"])
+    return read_parts(spark, root, name, QUARANTINE_SCHEMA).dropDuplicates(["seq"])

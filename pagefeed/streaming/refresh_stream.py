@@ -1,8 +1,10 @@
 """The three window reports refreshed from a stream trigger instead of an hourly scheduler.
 
 Each micro-batch of the typed log is first upserted into the streamed general table; the
-reports are then refreshed for the stream's event-time clock, the latest event time seen, so
-the refresh follows the data rather than a wall clock and replays give the same store.
+reports are then refreshed for the stream's event-time clock (the latest event time seen), so
+the refresh follows the data rather than a wall clock and a replayed batch gives the same store.
+Only the keys written inside the refreshed window are resolved, from the unresolved per-batch
+parts, so the cost of a refresh follows the window, not the whole history.
 """
 
 from __future__ import annotations
@@ -13,10 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagefeed.functions.time import ReportWindow, ts_lit
+from pagefeed.operators.keyed import admitted, general_between
 from pagefeed.plans.refresh import refresh_reports
 from pagefeed.plans.report_store import ReportStore
 from pagefeed.sources.streams import stream_page_creations
-from pagefeed.streaming.general_stream import GeneralUpsertWriter, read_general
+from pagefeed.streaming import keyed_sink
+from pagefeed.streaming.general_stream import GeneralUpsertWriter
+
+
+def _latest_micros(rows: DataFrame) -> int | None:
+    return rows.agg(F.unix_micros(F.max("review_date")).alias("t")).first()["t"]
+
+
+def _instant(micros: int) -> datetime:
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
 class RefreshingWriter:
@@ -26,18 +39,22 @@ class RefreshingWriter:
         self.upsert = GeneralUpsertWriter(root)
         self.root = root
         self.store = store
+        self.clock: int | None = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.upsert(rows, batch_id)
         spark = rows.sparkSession
-        general = read_general(spark, self.root)
-        clock = general.agg(F.unix_micros(F.max("review_date")).alias("t")).first()["t"]
-        if clock is not None:
-            refresh_reports(general, _instant(clock), self.store)
-
-
-def _instant(micros: int) -> datetime:
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+        parts = keyed_sink.read_parts(spark, self.root, "general",
+                                      keyed_sink.table_schema("general"))
+        latest = _latest_micros(parts if self.clock is None else admitted(rows, "general"))
+        if latest is not None:
+            self.clock = latest if self.clock is None else max(self.clock, latest)
+        if self.clock is None:
+            return
+        as_of = _instant(self.clock)
+        window = ReportWindow.at(as_of)
+        refresh_reports(general_between(parts, ts_lit(window.lo), ts_lit(window.hi)), as_of,
+                        self.store)
 
 
 def start_stream_refresh(spark: SparkSession, source: str, root: str, store: ReportStore,

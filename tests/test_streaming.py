@@ -131,3 +131,26 @@ def test_hourly_counts_stay_within_the_lateness_allowance(spark, data_root):
     assert set(got) <= set(upper)
     for key, n in upper.items():
         assert lower.get(key, 0) <= got.get(key, 0) <= n, key
+
+
+def test_stream_refresh_matches_a_batch_refresh_at_the_event_clock(spark, data_root):
+    from pagefeed.plans import refresh
+    from pagefeed.plans.report_store import ReportStore
+    from pagefeed.streaming import refresh_stream
+
+    log = read_page_creations(spark, f"{data_root}/odd")
+    base = fresh_path(spark, "stream-refresh")
+    for chunk in seq_chunks(log, 3):
+        land(chunk, f"{base}/landing")
+    store = ReportStore(spark, f"{base}/store")
+    assert _run(refresh_stream.start_stream_refresh(
+        spark, f"{base}/landing", f"{base}/tables", store, f"{base}/cp",
+        max_files_per_trigger=1)) is None
+    general = keyed.general_table(log)
+    clock = general.agg(F.max("review_date")).first()[0]
+    batch_store = ReportStore(spark, fresh_path(spark, "batch-refresh"))
+    refresh.refresh_reports(general, clock, batch_store)
+    for table in ("statistics2", "statistics3"):
+        streamed = store.read(table).where(F.col("time_start") == F.lit(
+            refresh.ReportWindow.at(clock).lo.replace(tzinfo=None)))
+        assert _rows(streamed) == _rows(batch_store.read(table))
