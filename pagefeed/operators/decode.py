@@ -36,9 +36,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("value").startswith("data"))
 
 
-def decode_payload(value: Column) -> list[Column]:
-    """Columns ``malformed`` and the seven typed fields of a data line's value."""
-    payload = J.parse(F.substring(value, 6, 1 << 30))
+def payload_fields(payload: Column) -> list[Column]:
+    """Columns ``malformed`` and the seven typed fields of a parsed payload (a variant)."""
     malformed = payload.isNull() | ~J.is_object(payload)
     fields = {name: J.typed_field(payload, path, kind) for name, path, kind in EVENT_FIELDS}
     fields["review_date"] = parse_iso_seconds(fields.pop("rev_timestamp"))
@@ -48,9 +47,17 @@ def decode_payload(value: Column) -> list[Column]:
 
 def decode_events(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per data line: seq, malformed and the seven typed fields (all null when the
-    payload is not a JSON object).  With ``keep_value`` the raw line is kept as ``value``."""
+    payload is not a JSON object).  With ``keep_value`` the raw line is kept as ``value``.
+
+    Each payload is parsed once, by a one-element ``inline`` generator that emits the parsed
+    variant.  Filters on the decoded fields (the quarantine, the admission rules) are then
+    evaluated on that variant and are never pushed below the parse, where every reference to a
+    field would parse the text again.
+    """
     extra = ["value"] if keep_value else []
-    return data_lines(lines).select("seq", *decode_payload(F.col("value")), *extra)
+    parsed = F.struct(J.parse(F.substring("value", 6, 1 << 30)).alias("payload"))
+    return (data_lines(lines).select("seq", *extra, F.inline(F.array(parsed)))
+            .select("seq", *payload_fields(F.col("payload")), *extra))
 
 
 def first_missing_field() -> Column:
