@@ -360,34 +360,41 @@ def parse_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_titles_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid titles-by-user request answered in one job."""
-    return requests.titles_by_user(_parsed(spark, data_dir), _general(spark, data_dir))
+    """Every valid titles-by-user request answered in one job; general is resolved only for
+    pages written by the requested users."""
+    parsed = _parsed(spark, data_dir)
+    users = requests.valid_lookups(parsed, 2).select("user_id")
+    return requests.titles_by_user(parsed, keyed.general_matching(_log(spark, data_dir), users))
 
 
 def batch_domain_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid domain page-count request answered in one job."""
-    return requests.domain_page_counts(_parsed(spark, data_dir), _general(spark, data_dir))
+    """Every valid domain page-count request answered in one job; general is resolved only for
+    the requested domains."""
+    parsed = _parsed(spark, data_dir)
+    wanted = requests.valid_lookups(parsed, 3).select("domain")
+    general = keyed.keyed_table_for(_log(spark, data_dir), "general", wanted)
+    return requests.domain_page_counts(parsed, general)
 
 
 def batch_titles_by_page_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid title-by-page-id request answered in one job."""
-    return requests.titles_by_page_id(_parsed(spark, data_dir),
-                                      keyed.pages_table(_log(spark, data_dir)))
+    """Every valid title-by-page-id request answered in one job; the pages table is resolved
+    only for the requested ids."""
+    parsed = _parsed(spark, data_dir)
+    wanted = requests.valid_lookups(parsed, 4).select("page_id")
+    return requests.titles_by_page_id(parsed,
+                                      keyed.keyed_table_for(_log(spark, data_dir), "pages", wanted))
 
 
 def batch_pages_between(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid time-range request answered in one job, as a range join."""
-    return requests.pages_between(_parsed(spark, data_dir),
-                                  keyed.info_per_date_table(_log(spark, data_dir)))
+    """Every valid time-range request answered in one job, as a range join over the writes
+    inside the requested ranges."""
+    return requests.pages_between_from_log(_parsed(spark, data_dir), _log(spark, data_dir))
 
 
 def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole lookup log answered as response documents; documents of requests that name a
     file are also written as files."""
-    log = _log(spark, data_dir)
-    docs = answers.lookup_documents(_parsed(spark, data_dir), keyed.general_table(log),
-                                    keyed.page_domain_table(log), keyed.pages_table(log),
-                                    keyed.info_per_date_table(log))
+    docs = answers.lookup_documents(_parsed(spark, data_dir), _log(spark, data_dir))
     out = fresh_path(spark, "lookup-answers")
     docs.write.parquet(f"{out}/documents")
     written = spark.read.parquet(f"{out}/documents")

@@ -89,6 +89,38 @@ def general_where(writes: DataFrame, condition: Column) -> DataFrame:
     return general_table(writes.join(candidates, key, "left_semi")).where(condition)
 
 
+def keyed_table_for(writes: DataFrame, table: str, wanted: DataFrame) -> DataFrame:
+    """``table`` restricted to the keys matching ``wanted``, whose columns must all be key
+    columns of ``table`` (e.g. the requested domains for general).
+
+    All writes of a key share its key columns, so filtering the writes before resolving them
+    is exact; ``wanted`` is broadcast after a size check.
+    """
+    columns = list(wanted.columns)
+    if not set(columns) <= set(TABLE_KEYS[table]):
+        raise ValueError(f"{columns} are not key columns of {table}")
+    selector = wanted.distinct()
+    if selector.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        selector = F.broadcast(selector)
+    return keyed_table(writes.join(selector, columns, "left_semi"), table)
+
+
+def general_matching(writes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The general rows whose values match a row of ``wanted`` (any general columns), resolving
+    only the keys that have a matching write (see :func:`general_where`)."""
+    key = TABLE_KEYS["general"]
+    columns = list(wanted.columns)
+    selector = wanted.distinct()
+    if selector.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        selector = F.broadcast(selector)
+    candidates = (admitted(writes, "general").join(selector, columns, "left_semi")
+                  .select(*key).distinct())
+    if candidates.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
+        candidates = F.broadcast(candidates)
+    return (general_table(writes.join(candidates, key, "left_semi"))
+            .join(selector, columns, "left_semi"))
+
+
 def general_between(writes: DataFrame, lo_column: Column, hi_column: Column) -> DataFrame:
     """The general rows whose event time lies in ``[lo, hi]`` (see :func:`general_where`)."""
     return general_where(writes, F.col("review_date").between(lo_column, hi_column))

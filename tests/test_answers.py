@@ -55,7 +55,7 @@ def test_lookup_documents_equal_single_questions(spark, sf_dir, parsed):
     page_domain, pages = keyed.page_domain_table(log), keyed.pages_table(log)
     info = keyed.info_per_date_table(log)
     docs = {r.request_id: json.loads(r.document) for r in
-            answers.lookup_documents(parsed, general, page_domain, pages, info).collect()}
+            answers.lookup_documents(parsed, log).collect()}
 
     domains = lookups.domains_document(lookups.domains(page_domain)).first()["domains"]
     assert docs[1] == {"domains": domains}
@@ -76,8 +76,7 @@ def test_lookup_documents_equal_single_questions(spark, sf_dir, parsed):
 
 def test_named_documents_are_written_once_per_file(spark, sf_dir, parsed):
     log = read_page_creations(spark, sf_dir)
-    docs = answers.lookup_documents(parsed, keyed.general_table(log), keyed.page_domain_table(log),
-                                    keyed.pages_table(log), keyed.info_per_date_table(log))
+    docs = answers.lookup_documents(parsed, log)
     out = fresh_path(spark, "files")
     answers.write_named_documents(docs, out)
     files = spark.read.text(out).collect()
