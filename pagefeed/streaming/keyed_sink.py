@@ -6,6 +6,10 @@ run again (as Structured Streaming does after a failure or a restart from the ch
 rewrites exactly the same parts, so a replay never doubles a row.  A table is read by resolving
 all parts with the same last-write-wins rule, so the winner of a key depends only on ``seq``,
 never on batch boundaries or the order in which files arrived.
+
+Compaction folds the parts up to a batch into a resolved base written to a new folder,
+``<root>/<table>__base/through=<n>``; reads then resolve that base plus the parts written after
+it, so the work of a read stops growing with the number of micro-batches.
 """
 
 from __future__ import annotations
@@ -50,10 +54,78 @@ def read_parts(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(with_batch).parquet(path).select(*schema.fieldNames())
 
 
+def _base_root(root: str, table: str) -> str:
+    return f"{root}/{table}__base"
+
+
+def latest_base(spark: SparkSession, root: str, table: str) -> int | None:
+    """The last batch folded into the newest compacted base of ``table``, if any."""
+    path = _base_root(root, table)
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [status.getPath().getName() for status in fs.listStatus(base)
+            if status.isDirectory() and status.getPath().getName().startswith("through=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))]
+    return max((int(name.split("=", 1)[1]) for name in done), default=None)
+
+
+def current_writes(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The newest base (if any) plus every part written after it."""
+    schema = table_schema(table)
+    through = latest_base(spark, root, table)
+    path = f"{root}/{table}"
+    if not path_exists(spark, path):
+        parts = spark.createDataFrame([], schema)
+    else:
+        with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+        parts = spark.read.schema(with_batch).parquet(path)
+        if through is not None:
+            parts = parts.where(parts[BATCH_COLUMN] > through)
+        parts = parts.select(*schema.fieldNames())
+    if through is None:
+        return parts
+    base = spark.read.schema(schema).parquet(f"{_base_root(root, table)}/through={through}")
+    return base.unionByName(parts)
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The current keyed ``table``: every part resolved by last write wins."""
-    parts = read_parts(spark, root, table, table_schema(table))
-    return last_write_wins(parts, TABLE_KEYS[table], TABLE_COLUMNS[table])
+    """The current keyed ``table``: the compacted base and later parts resolved by last write
+    wins."""
+    return last_write_wins(current_writes(spark, root, table), TABLE_KEYS[table],
+                           TABLE_COLUMNS[table])
+
+
+def compact(spark: SparkSession, root: str, table: str) -> int | None:
+    """Fold every part written so far into a new resolved base; returns the last batch folded.
+
+    The base is written to a folder of its own and becomes visible only once complete (its
+    ``_SUCCESS`` marker), so a compaction that fails half-way leaves reads unchanged.  Run it
+    between micro-batches or alongside the stream: parts written later stay outside the base.
+    """
+    path = f"{root}/{table}"
+    if not path_exists(spark, path):
+        return None
+    schema = table_schema(table)
+    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    newest = spark.read.schema(with_batch).parquet(path).agg({BATCH_COLUMN: "max"}).first()[0]
+    previous = latest_base(spark, root, table)
+    if newest is None or (previous is not None and newest <= previous):
+        return previous
+    upto = spark.read.schema(with_batch).parquet(path)
+    if previous is not None:
+        upto = upto.where(upto[BATCH_COLUMN] > previous)
+    upto = upto.where(upto[BATCH_COLUMN] <= newest).select(*schema.fieldNames())
+    if previous is not None:
+        base = spark.read.schema(schema).parquet(f"{_base_root(root, table)}/through={previous}")
+        writes = base.unionByName(upto)
+    else:
+        writes = upto
+    (last_write_wins(writes, TABLE_KEYS[table], TABLE_COLUMNS[table])
+     .write.mode("overwrite").parquet(f"{_base_root(root, table)}/through={newest}"))
+    return newest
 
 
 def read_quarantine(spark: SparkSession, root: str, name: str = "rejected") -> DataFrame:

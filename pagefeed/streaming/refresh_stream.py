@@ -44,8 +44,7 @@ class RefreshingWriter:
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.upsert(rows, batch_id)
         spark = rows.sparkSession
-        parts = keyed_sink.read_parts(spark, self.root, "general",
-                                      keyed_sink.table_schema("general"))
+        parts = keyed_sink.current_writes(spark, self.root, "general")
         latest = _latest_micros(parts if self.clock is None else admitted(rows, "general"))
         if latest is not None:
             self.clock = latest if self.clock is None else max(self.clock, latest)

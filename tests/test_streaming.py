@@ -154,3 +154,17 @@ def test_stream_refresh_matches_a_batch_refresh_at_the_event_clock(spark, data_r
         streamed = store.read(table).where(F.col("time_start") == F.lit(
             refresh.ReportWindow.at(clock).lo.replace(tzinfo=None)))
         assert _rows(streamed) == _rows(batch_store.read(table))
+
+
+def test_compaction_between_runs_keeps_the_tables(spark, lines, batch_tables):
+    base = fresh_path(spark, "compact")
+    chunks = seq_chunks(lines, 4)
+    for n, landed in enumerate(([chunks[2], chunks[0]], [chunks[3]], [chunks[1]])):
+        for chunk in landed:
+            land(chunk, f"{base}/landing")
+        assert _run(feed.start_feed_ingest(spark, f"{base}/landing", f"{base}/tables",
+                                           f"{base}/cp", max_files_per_trigger=1)) is None
+        folded = feed.compact_tables(spark, f"{base}/tables")
+        assert set(folded.values()) == {{0: 1, 1: 2, 2: 3}[n]}
+    assert feed.compact_tables(spark, f"{base}/tables")["general"] == 3
+    assert _streamed(spark, f"{base}/tables") == batch_tables
