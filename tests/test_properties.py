@@ -14,7 +14,6 @@ from pagefeed.sources.tables import read_page_creations
 BASE = dt.datetime(2026, 5, 9, 0, 0, 0)
 
 
-
 def maybe(strategy):
     return st.one_of(st.none(), strategy)
 
