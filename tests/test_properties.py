@@ -23,7 +23,7 @@ write = st.fixed_dictionaries({
     "review_date": maybe(st.integers(0, 7200).map(lambda s: BASE + dt.timedelta(seconds=s))),
     "domain": maybe(st.sampled_from(["en", "de", "En", "en "])),
     "page_id": maybe(st.integers(1, 4)),
-    "page_title": maybe(st.sampled_from(["A", "B", "", "Ä", "Ä"])),
+    "page_title": maybe(st.sampled_from(["A", "B", "", "\u00c4", "A\u0308"])),
     "user_id": maybe(st.integers(1, 3)),
     "user_text": maybe(st.sampled_from(["u1", "u2"])),
     "user_is_bot": maybe(st.booleans()),
