@@ -76,13 +76,3 @@ def parse_iso_seconds(text: Column) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ssZ`` as a UTC instant; anything else, or an impossible date,
     gives null instead of an error."""
     return F.when(text.rlike(ISO_SECONDS_RE), F.try_to_timestamp(text, F.lit(ISO_SECONDS_PATTERN)))
-
-
-def hour_range(first, last) -> list[datetime]:
-    """Every whole hour from ``first`` to ``last``, both included."""
-    start, end = floor_hour(first), floor_hour(last)
-    hours = []
-    while start <= end:
-        hours.append(start)
-        start += HOUR
-    return hours
