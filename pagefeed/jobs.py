@@ -204,6 +204,11 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.rejected_events(decode.decode_events(lines, keep_value=True))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined data lines of the raw feed, counted by reason and last table reached."""
+    return decode.quarantine_summary(rejected_events(spark, data_dir))
+
+
 def _ingest(spark: SparkSession, data_dir: str) -> tuple[SparkSession, dict[str, str]]:
     lines = read_event_lines(use_utc(spark), data_dir)
     return spark, ingest.ingest_lines(lines, fresh_path(spark, "ingest"))

@@ -143,3 +143,15 @@ FROM lines
 WHERE malformed OR domain IS NULL OR page_id IS NULL OR page_title IS NULL
    OR review_date IS NULL OR user_id IS NULL OR user_is_bot IS NULL OR user_text IS NULL
 """
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Quarantined lines counted by reason and by the last table they still reach: the feed's
+    data-quality report (which field fails most, and how far such lines get)."""
+    return rejected.groupBy("reason", "last_table").agg(F.count(F.lit(1)).alias("lines"))
+
+
+# Reference SQL: the quarantine counted by reason and last table reached.
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, last_table, count(*) AS lines FROM ({REJECTED_EVENTS_SQL}) GROUP BY 1, 2
+"""

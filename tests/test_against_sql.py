@@ -51,6 +51,7 @@ def test_late_arrivals_split_into_many_seq_ranges(spark, sf_dir):
 RAW_FEED_CASES = {
     "decode_events": decode.DECODE_EVENTS_SQL,
     "rejected_events": decode.REJECTED_EVENTS_SQL,
+    "quarantine_summary": decode.QUARANTINE_SUMMARY_SQL,
     "ingest_event_lines": ingest.INGEST_GENERAL_SQL,
     "ingest_page_domain": ingest.INGEST_PAGE_DOMAIN_SQL,
     "ingest_pages": ingest.INGEST_PAGES_SQL,
