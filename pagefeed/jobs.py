@@ -1,7 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the landed tables, plus optional
-parameters, and returns a DataFrame (no action is run unless the job itself must write).
+parameters, and returns a DataFrame.  A job runs Spark actions of its own only to write what it
+must write (tables, stores, streaming sinks) or to measure a size that chooses a plan (a
+candidate count before a broadcast, quantile cuts); everything else is left lazy.
 
-Defaults describe the landed sample period (2026-05-04 to 2026-05-14 UTC); pass your own.
+Parameter defaults (report instant, backfill period, sample user, domain and page) are those of
+the sample period of May 2026; pass your own.
 """
 
 from __future__ import annotations
@@ -209,32 +212,32 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.quarantine_summary(rejected_events(spark, data_dir))
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> tuple[SparkSession, dict[str, str]]:
+def _ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
     lines = read_event_lines(use_utc(spark), data_dir)
-    return spark, ingest.ingest_lines(lines, fresh_path(spark, "ingest"))
+    return ingest.ingest_lines(lines, fresh_path(spark, "ingest"))
 
 
 def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingest of the raw feed into the keyed tables and quarantine; returns general."""
-    spark, paths = _ingest(spark, data_dir)
+    paths = _ingest(spark, data_dir)
     return spark.read.parquet(paths["general"])
 
 
 def ingest_page_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page_domain table written by the batch ingest of the raw feed."""
-    spark, paths = _ingest(spark, data_dir)
+    paths = _ingest(spark, data_dir)
     return spark.read.parquet(paths["page_domain"])
 
 
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages table written by the batch ingest of the raw feed."""
-    spark, paths = _ingest(spark, data_dir)
+    paths = _ingest(spark, data_dir)
     return spark.read.parquet(paths["pages"])
 
 
 def ingest_info_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The info_per_date table written by the batch ingest of the raw feed."""
-    spark, paths = _ingest(spark, data_dir)
+    paths = _ingest(spark, data_dir)
     return spark.read.parquet(paths["info_per_date"])
 
 
@@ -324,7 +327,7 @@ def late_event_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def ingest_and_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Ingest the raw feed, refresh the reports over the general table it built, and return
     the hourly counts of that refresh."""
-    spark, paths = _ingest(spark, data_dir)
+    paths = _ingest(spark, data_dir)
     general = spark.read.parquet(paths["general"])
     store = _store(spark)
     hours = refresh.refresh_reports(general, as_of, store)

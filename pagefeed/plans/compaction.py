@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagefeed.operators.keyed import GENERAL_TABLE_SQL, admitted, last_write_wins
+from pagefeed.operators.keyed import (GENERAL_TABLE_SQL, MAX_BROADCAST_KEYS, admitted,
+                                      last_write_wins)
 from pagefeed.schemas import EVENT_COLUMNS, TABLE_KEYS
 from pagefeed.session import broadcast_if_bounded, shared_dir
 
@@ -55,11 +56,12 @@ def merge_into(existing: DataFrame, increment: DataFrame) -> DataFrame:
     """The general table after upserting ``increment`` (log rows) into ``existing``.
 
     Only keys present in the increment are re-resolved; all other existing rows pass through
-    an anti-join untouched.
+    an anti-join untouched.  The increment's keys are broadcast after a count, so the existing
+    table is only scanned, never shuffled, when the increment is small.
     """
     key = TABLE_KEYS["general"]
     incoming = admitted(increment, "general").select(*EVENT_COLUMNS)
-    touched = incoming.select(*key).distinct()
+    touched = broadcast_if_bounded(incoming.select(*key).distinct(), MAX_BROADCAST_KEYS)
     keep = existing.join(touched, key, "left_anti").select(*EVENT_COLUMNS)
     contested = existing.join(touched, key, "left_semi").select(*EVENT_COLUMNS)
     resolved = last_write_wins(contested.unionByName(incoming), key, EVENT_COLUMNS)
