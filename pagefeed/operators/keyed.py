@@ -175,3 +175,20 @@ FROM (
       AND review_date IS NOT NULL AND user_id IS NOT NULL
 ) WHERE rn = 1
 """
+
+# The landed tables store UTC instants; reference SQL reads them as plain UTC timestamps, the
+# way Spark returns them, by shadowing each table with a view that casts its instant column.
+_UTC_INPUTS = {
+    "page_creations": "SELECT * REPLACE (CAST(review_date AS TIMESTAMP) AS review_date) "
+                      "FROM page_creations",
+    "api_requests": "SELECT * REPLACE (CAST(received_at AS TIMESTAMP) AS received_at) "
+                    "FROM api_requests",
+}
+
+
+def on_utc_inputs(sql: str) -> str:
+    """``sql`` over the landed tables, with their instant columns read as UTC timestamps."""
+    used = [f"{name} AS ({body})" for name, body in _UTC_INPUTS.items() if name in sql]
+    if not used:
+        return sql
+    return f"WITH {', '.join(used)} SELECT * FROM ({sql})"

@@ -92,8 +92,8 @@ WITH pages_kept AS ({PAGES_TABLE_SQL}) SELECT page_title FROM pages_kept WHERE p
 PAGES_BETWEEN_SQL = f"""
 WITH info_per_date AS ({INFO_PER_DATE_TABLE_SQL})
 SELECT review_date, user_id, page_id, page_title FROM info_per_date
-WHERE review_date > TIMESTAMPTZ '2026-05-08 23:00:00+00'
-  AND review_date < TIMESTAMPTZ '2026-05-09 05:00:00+00'
+WHERE review_date > TIMESTAMP '2026-05-08 23:00:00'
+  AND review_date < TIMESTAMP '2026-05-09 05:00:00'
 """
 
 DOMAINS_DOCUMENT_SQL = f"""

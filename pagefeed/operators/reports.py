@@ -116,8 +116,8 @@ def domain_totals(general: DataFrame) -> DataFrame:
 
 # Reference SQL for the reports, at the default as_of 2026-05-09 06:30:00 UTC
 # (window 2026-05-08 23:00:00 to 2026-05-09 05:00:00, both included), over the general table.
-_LO = "TIMESTAMPTZ '2026-05-08 23:00:00+00'"
-_HI = "TIMESTAMPTZ '2026-05-09 05:00:00+00'"
+_LO = "TIMESTAMP '2026-05-08 23:00:00'"
+_HI = "TIMESTAMP '2026-05-09 05:00:00'"
 
 HOURLY_DOMAIN_COUNTS_SQL = f"""
 WITH general AS ({GENERAL_TABLE_SQL})

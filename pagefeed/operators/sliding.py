@@ -124,8 +124,8 @@ def backfill_hourly_counts(general: DataFrame, first, last) -> DataFrame:
 
 # Reference SQL at the default period, runs 2026-05-04 07:00 to 2026-05-14 07:00 UTC, over the
 # general table.
-_RUNS = ("SELECT range AS run_hour FROM range(TIMESTAMPTZ '2026-05-04 07:00:00+00', "
-         "TIMESTAMPTZ '2026-05-14 08:00:00+00', INTERVAL 1 HOUR)")
+_RUNS = ("SELECT range AS run_hour FROM range(TIMESTAMP '2026-05-04 07:00:00', "
+         "TIMESTAMP '2026-05-14 08:00:00', INTERVAL 1 HOUR)")
 
 SLIDING_BOT_COUNTS_SQL = f"""
 WITH general AS ({GENERAL_TABLE_SQL}), runs AS ({_RUNS})
@@ -159,8 +159,8 @@ SELECT date_trunc('hour', review_date) AS time_start,
        date_trunc('hour', review_date) + INTERVAL 1 HOUR AS time_end,
        domain, count(*) AS page_count
 FROM general
-WHERE (review_date >= TIMESTAMPTZ '2026-05-04 00:00:00+00'
-       AND review_date < TIMESTAMPTZ '2026-05-14 06:00:00+00')
-   OR review_date = TIMESTAMPTZ '2026-05-14 06:00:00+00'
+WHERE (review_date >= TIMESTAMP '2026-05-04 00:00:00'
+       AND review_date < TIMESTAMP '2026-05-14 06:00:00')
+   OR review_date = TIMESTAMP '2026-05-14 06:00:00'
 GROUP BY 1, 2, 3
 """

@@ -133,7 +133,7 @@ SELECT strftime(h_start, '%-H:00') AS time_start, strftime(h_end, '%-H:00') AS t
 FROM (
     SELECT time_start AS h_start, time_end AS h_end,
            list(MAP([domain], [page_count]) ORDER BY domain) AS statistics
-    FROM ({_HOURS}) WHERE time_end <= TIMESTAMPTZ '2026-05-09 05:00:00+00'
+    FROM ({_HOURS}) WHERE time_end <= TIMESTAMP '2026-05-09 05:00:00'
     GROUP BY time_start, time_end)
 """
 
@@ -159,14 +159,14 @@ WITH early_log AS (
 early AS (
     SELECT date_trunc('hour', review_date) AS time_start, domain, count(*) AS page_count
     FROM ({general_table_sql("early_log")})
-    WHERE review_date BETWEEN TIMESTAMPTZ '2026-05-08 23:00:00+00'
-                          AND TIMESTAMPTZ '2026-05-09 05:00:00+00'
+    WHERE review_date BETWEEN TIMESTAMP '2026-05-08 23:00:00'
+                          AND TIMESTAMP '2026-05-09 05:00:00'
     GROUP BY 1, 2),
 late AS (
     SELECT date_trunc('hour', review_date) AS time_start, domain, count(*) AS page_count
     FROM ({GENERAL_TABLE_SQL})
-    WHERE review_date BETWEEN TIMESTAMPTZ '2026-05-09 00:00:00+00'
-                          AND TIMESTAMPTZ '2026-05-09 06:00:00+00'
+    WHERE review_date BETWEEN TIMESTAMP '2026-05-09 00:00:00'
+                          AND TIMESTAMP '2026-05-09 06:00:00'
     GROUP BY 1, 2)
 SELECT * FROM late
 UNION ALL

@@ -6,6 +6,8 @@ import os
 
 import duckdb
 
+from pagefeed.operators.keyed import on_utc_inputs
+
 
 def duck_rows(data_dir, sql, tables=("page_creations", "event_lines", "api_requests")):
     con = duckdb.connect()
@@ -13,7 +15,7 @@ def duck_rows(data_dir, sql, tables=("page_creations", "event_lines", "api_reque
     for name in tables:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    cur = con.execute(on_utc_inputs(sql))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
