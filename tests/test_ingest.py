@@ -17,14 +17,14 @@ def test_rerun_into_the_same_folder_changes_nothing(spark, data_root):
     first = _tables(spark, ingest.ingest_lines(lines, out))
     second = _tables(spark, ingest.ingest_lines(lines, out))
     assert first == second
-    assert set(first) == {"decoded", "page_domain", "pages", "info_per_date", "general",
-                          "rejected"}
+    assert set(first) == {"page_domain", "pages", "info_per_date", "general", "rejected"}
 
 
 def test_every_data_line_is_in_general_or_quarantined_once(spark, data_root):
     lines = read_event_lines(spark, f"{data_root}/odd")
-    paths = ingest.ingest_lines(lines, fresh_path(spark, "cover"))
-    decoded = spark.read.parquet(paths["decoded"])
+    out = fresh_path(spark, "cover")
+    paths = ingest.ingest_lines(lines, out)
+    decoded = spark.read.parquet(f"{out}/{ingest.DECODED}")
     rejected = spark.read.parquet(paths["rejected"])
     data_seqs = {r.seq for r in lines.where(lines.value.startswith("data")).collect()}
     rejected_seqs = [r.seq for r in rejected.collect()]
