@@ -411,9 +411,15 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report log answered as documents, each request reading the store at its receipt."""
-    return answers.answer_report_requests(_parsed(spark, data_dir),
+    """The report log answered as documents, each request reading the store at its receipt;
+    documents of requests that name a file are also written as files."""
+    docs = answers.answer_report_requests(_parsed(spark, data_dir),
                                           _materialized_general(spark, data_dir), _store(spark))
+    out = fresh_path(spark, "report-answers")
+    docs.write.parquet(f"{out}/documents")
+    written = spark.read.parquet(f"{out}/documents")
+    answers.write_named_documents(written, f"{out}/files")
+    return written
 
 
 # Streaming.
