@@ -58,3 +58,26 @@ def test_request_joins_broadcast_or_shuffled(spark, data_root, log, monkeypatch,
     assert _rows(requests.titles_by_user(parsed, general)) == _rows(
         users.join(general, "user_id").select("request_id", "user_id", "domain", "page_id",
                                               "page_title"))
+
+
+@pytest.mark.parametrize("name", ["batch_titles_by_user", "batch_domain_page_counts",
+                                  "batch_titles_by_page_id", "titles_by_user", "top_creators"])
+def test_key_restricted_jobs_without_broadcast(spark, data_root, monkeypatch, name):
+    from pagefeed import jobs
+    from tests.compare import assert_same_rows
+    from tests.test_against_sql import CASES, REQUEST_CASES
+
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 0)
+    data_dir = f"{data_root}/odd"
+    sql = {**CASES, **REQUEST_CASES}[name]
+    assert_same_rows(getattr(jobs, name)(spark, data_dir), data_dir, sql)
+
+
+def test_sliding_top_creators_without_broadcast(spark, sf_dir, monkeypatch):
+    from pagefeed import jobs
+    from pagefeed.operators import sliding
+    from tests.compare import assert_same_rows
+
+    monkeypatch.setattr(sliding, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(jobs.sliding_top_creators(spark, sf_dir), sf_dir,
+                     sliding.SLIDING_TOP_CREATORS_SQL)
