@@ -18,8 +18,6 @@ from pagefeed.schemas import EVENT_COLUMNS, TABLE_KEYS
 from pagefeed.session import broadcast_if_bounded, shared_dir
 
 DATE_COLUMN = "event_date"
-# Files (and tasks) per date when writing the date-partitioned table.
-DATE_SPREAD = 8
 # Largest set of affected dates broadcast to the rewrite (after counting it).
 MAX_BROADCAST_DATES = 100_000
 
@@ -29,12 +27,11 @@ def with_event_date(general: DataFrame) -> DataFrame:
 
 
 def _write_dates(table: DataFrame, path: str, dynamic: bool) -> None:
-    # Hash-partitioning by date plus a bounded salt of the key gives each task one date and
-    # spreads a busy date over DATE_SPREAD tasks, so neither the file count nor one task's size
-    # grows with the largest date; sorting by event time inside a file tightens the per-row-group
-    # statistics that window filters are pushed down to.
-    salt = F.pmod(F.xxhash64("domain", "page_id"), F.lit(DATE_SPREAD))
-    writer = (table.repartition(DATE_COLUMN, salt)
+    # The rebalance hint hash-partitions by date; adaptive execution then splits a busy date
+    # into tasks of the advisory partition size and merges small dates, so neither one task's
+    # size nor the file count follows the largest date.  Sorting by event time inside a file
+    # tightens the per-row-group statistics that window filters are pushed down to.
+    writer = (table.hint("rebalance", DATE_COLUMN)
               .sortWithinPartitions(DATE_COLUMN, "review_date")
               .write.mode("overwrite").partitionBy(DATE_COLUMN))
     if dynamic:
