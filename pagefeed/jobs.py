@@ -46,6 +46,15 @@ def _window_general(spark: SparkSession, data_dir: str, window: ReportWindow) ->
     return keyed.general_between(_log(spark, data_dir), ts_lit(window.lo), ts_lit(window.hi))
 
 
+def _written_general(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General resolved once and written as is to the shared folder, for whole-history plans
+    that read it in several branches (a written table cuts the lineage, so no branch resolves
+    the log again)."""
+    path = fresh_path(spark, "general")
+    _general(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _materialized_general(spark: SparkSession, data_dir: str) -> DataFrame:
     """General written once, partitioned by event date, for plans that read it several times.
 
@@ -102,7 +111,7 @@ def top_creators(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def top_creators_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top twenty creators over the whole history."""
-    return reports.top_creators_all_time(_general(spark, data_dir))
+    return reports.top_creators_all_time(_written_general(spark, data_dir))
 
 
 def creator_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,20 +61,24 @@ def rank_creators(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` users of ``rows`` by row count, ties by ascending user id, with their name
     (smallest user_text), row count, distinct titles (sorted) and title count.
 
-    The count per user is a hash aggregate; the top-k is a ``TakeOrderedAndProject`` that keeps
-    ``k`` rows per partition; names and titles are gathered only for those ``k`` users through
-    a broadcast semi-join, so the titles of the other users are never shuffled.
+    One aggregate per (user, title) feeds both branches: the per-user totals, ranked by a
+    ``TakeOrderedAndProject`` that keeps ``k`` rows per partition, and the titles, gathered
+    only for the ranked users through a broadcast semi-join (at most ``k`` rows), which Spark
+    pushes below the aggregate so that only the ranked users' rows are shuffled again.  When
+    ``rows`` is expensive to produce, pass a materialised table: both branches read it.
     """
-    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("pages_created"))
-    top = counts.orderBy(F.desc("pages_created"), F.asc("user_id")).limit(k)
+    per_title = rows.groupBy("user_id", "page_title").agg(
+        F.count(F.lit(1)).alias("n"), F.min("user_text").alias("name"))
+    totals = F.sum("n").alias("pages_created"), F.min("name").alias("user_name")
+    top = (per_title.groupBy("user_id").agg(*totals)
+           .orderBy(F.desc("pages_created"), F.asc("user_id")).limit(k))
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("pages_created"), F.asc("user_id"))))
-    details = (rows.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
-               .select("user_id", "user_text", "page_title")
+    details = (per_title.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
                .groupBy("user_id")
-               .agg(F.min("user_text").alias("user_name"),
-                    F.sort_array(F.collect_set("page_title")).alias("titles")))
-    return (ranked.join(F.broadcast(details), "user_id")
+               .agg(*totals, F.sort_array(F.collect_list("page_title")).alias("titles")))
+    return (ranked.select("rank", "user_id")
+            .join(F.broadcast(details), "user_id")
             .select(F.col("rank").cast("int").alias("rank"), "user_id", "user_name",
                     "pages_created", F.size("titles").cast("bigint").alias("page_count"),
                     "titles"))
