@@ -59,14 +59,42 @@ def start_hourly_counts(spark: SparkSession, source: str, root: str, checkpoint:
     return sink.start()
 
 
-def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The newest count of every (hour, domain) emitted so far."""
-    path = f"{root}/{COUNTS}"
-    columns = COUNT_SCHEMA.fieldNames()
+def _counts_log(spark: SparkSession, root: str) -> DataFrame:
+    """Emitted counts with the batch that emitted them: the newest compacted base, if any,
+    plus the parts written after it."""
+    columns = COUNT_SCHEMA.fieldNames() + [keyed_sink.BATCH_COLUMN]
     schema = T.StructType(COUNT_SCHEMA.fields
                           + [T.StructField(keyed_sink.BATCH_COLUMN, T.LongType())])
+    path = f"{root}/{COUNTS}"
     if not keyed_sink.path_exists(spark, path):
-        return spark.createDataFrame([], COUNT_SCHEMA)
+        return spark.createDataFrame([], schema)
     parts = spark.read.schema(schema).parquet(path)
-    return last_write_wins(parts, ["time_start", "domain"], columns + [keyed_sink.BATCH_COLUMN],
-                           order=keyed_sink.BATCH_COLUMN).select(*columns)
+    through = keyed_sink.latest_base(spark, root, COUNTS)
+    if through is None:
+        return parts.select(*columns)
+    base = spark.read.schema(schema).parquet(f"{root}/{COUNTS}__base/through={through}")
+    return base.unionByName(parts.where(F.col(keyed_sink.BATCH_COLUMN) > through)
+                            .select(*columns))
+
+
+def _newest(log: DataFrame) -> DataFrame:
+    columns = COUNT_SCHEMA.fieldNames() + [keyed_sink.BATCH_COLUMN]
+    return last_write_wins(log, ["time_start", "domain"], columns, order=keyed_sink.BATCH_COLUMN)
+
+
+def read_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest count of every (hour, domain) emitted so far."""
+    return _newest(_counts_log(spark, root)).select(*COUNT_SCHEMA.fieldNames())
+
+
+def compact_counts(spark: SparkSession, root: str) -> int | None:
+    """Fold the emitted counts so far into a base in a new folder (keeping each count's batch,
+    so later batches still win); returns the last batch folded."""
+    log = _counts_log(spark, root)
+    newest = log.agg(F.max(keyed_sink.BATCH_COLUMN)).first()[0]
+    previous = keyed_sink.latest_base(spark, root, COUNTS)
+    if newest is None or (previous is not None and newest <= previous):
+        return previous
+    (_newest(log.where(F.col(keyed_sink.BATCH_COLUMN) <= newest))
+     .write.mode("overwrite").parquet(f"{root}/{COUNTS}__base/through={newest}"))
+    return newest

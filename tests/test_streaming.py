@@ -168,3 +168,18 @@ def test_compaction_between_runs_keeps_the_tables(spark, lines, batch_tables):
         assert set(folded.values()) == {{0: 1, 1: 2, 2: 3}[n]}
     assert feed.compact_tables(spark, f"{base}/tables")["general"] == 3
     assert _streamed(spark, f"{base}/tables") == batch_tables
+
+
+def test_hourly_counts_compaction_keeps_the_newest_counts(spark, data_root):
+    log = read_page_creations(spark, f"{data_root}/odd")
+    base = fresh_path(spark, "hourly-compact")
+    chunks = seq_chunks(log, 4)
+    for landed in ([chunks[0], chunks[1]], [chunks[2], chunks[3]]):
+        for chunk in landed:
+            land(chunk, f"{base}/landing")
+        assert _run(hourly_stream.start_hourly_counts(
+            spark, f"{base}/landing", f"{base}/counts", f"{base}/cp",
+            max_files_per_trigger=1)) is None
+        before = _rows(hourly_stream.read_counts(spark, f"{base}/counts"))
+        assert hourly_stream.compact_counts(spark, f"{base}/counts") is not None
+        assert _rows(hourly_stream.read_counts(spark, f"{base}/counts")) == before
