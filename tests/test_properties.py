@@ -41,7 +41,8 @@ def _brute(rows, table):
     return sorted((tuple(r[c] for c in TABLE_COLUMNS[table]) for r in best.values()), key=repr)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True,
+          suppress_health_check=list(HealthCheck))
 @given(st.lists(write, min_size=0, max_size=25), st.data())
 def test_keyed_tables_equal_brute_force(spark, writes, data):
     rows = []
