@@ -252,51 +252,63 @@ def ingest_info_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Report store: refresh, read-back, export, backfill and late data.
 
-def _store(spark: SparkSession, name: str = "reports") -> ReportStore:
-    return ReportStore(spark, fresh_path(spark, name))
+def _store(spark: SparkSession, store_root: str | None = None) -> ReportStore:
+    """The report store at ``store_root``, or a new one under the shared folder."""
+    return ReportStore(spark, store_root or fresh_path(spark, "reports"))
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh the three reports at ``as_of`` into a new store; returns the hourly rows written."""
-    store = _store(spark)
+def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                    store_root: str | None = None) -> DataFrame:
+    """Refresh the three reports at ``as_of`` into the store at ``store_root`` (a new store when
+    not given); returns the hourly rows written."""
+    store = _store(spark, store_root)
     general = _window_general(spark, data_dir, ReportWindow.at(as_of))
     hours = refresh.refresh_reports(general, as_of, store)
     return refresh.written_hours(store, hours)
 
 
-def _refreshed_store(spark: SparkSession, data_dir: str, as_of) -> ReportStore:
-    store = _store(spark)
-    refresh.refresh_reports(_window_general(spark, data_dir, ReportWindow.at(as_of)), as_of, store)
-    return store
+def _reads(spark: SparkSession, data_dir: str, as_of, store_root: str | None):
+    """The three report reads at ``as_of``: from the store at ``store_root`` as it is, or, when
+    no store is given, from a new store refreshed at ``as_of``."""
+    store = _store(spark, store_root)
+    if store_root is None:
+        general = _window_general(spark, data_dir, ReportWindow.at(as_of))
+        refresh.refresh_reports(general, as_of, store)
+    return store, refresh.read_reports(store, as_of)
 
 
-def read_hourly_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh at ``as_of``, then read the stored hourly report back as the service shows it."""
-    hourly, _, _ = refresh.read_reports(_refreshed_store(spark, data_dir, as_of), as_of)
-    return hourly.drop("hour")
+def read_hourly_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       store_root: str | None = None) -> DataFrame:
+    """The stored hourly report read back at ``as_of`` as the report service shows it."""
+    return _reads(spark, data_dir, as_of, store_root)[1][0].drop("hour")
 
 
-def read_bot_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh at ``as_of``, then read the stored bot report back."""
-    return refresh.read_reports(_refreshed_store(spark, data_dir, as_of), as_of)[1]
+def read_bot_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                    store_root: str | None = None) -> DataFrame:
+    """The stored bot report read back at ``as_of``."""
+    return _reads(spark, data_dir, as_of, store_root)[1][1]
 
 
-def read_top_creators_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh at ``as_of``, then read the stored top-creator report back."""
-    return refresh.read_reports(_refreshed_store(spark, data_dir, as_of), as_of)[2]
+def read_top_creators_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                             store_root: str | None = None) -> DataFrame:
+    """The stored top-creator report read back at ``as_of``."""
+    return _reads(spark, data_dir, as_of, store_root)[1][2]
 
 
-def export_report_json(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh at ``as_of``, then export the three report reads as JSON files."""
-    store = _refreshed_store(spark, data_dir, as_of)
-    return export.export_report_json(store, as_of, fresh_path(spark, "export"))
+def export_report_json(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       store_root: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The three report reads at ``as_of`` exported as JSON files (under ``out_dir``, or a new
+    folder), from the store at ``store_root`` or a new store refreshed at ``as_of``."""
+    store, _ = _reads(spark, data_dir, as_of, store_root)
+    return export.export_report_json(store, as_of, out_dir or fresh_path(spark, "export"))
 
 
 def backfill_reports(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
-                     last=DEFAULT_LAST) -> DataFrame:
-    """Fill a new store as hourly refreshes from ``first`` to ``last`` would have; returns the
-    stored hourly entries, one row per hour and domain."""
-    store = _store(spark)
+                     last=DEFAULT_LAST, store_root: str | None = None) -> DataFrame:
+    """Fill the store at ``store_root`` (a new store when not given) as hourly refreshes from
+    ``first`` to ``last`` would have; returns the stored hourly entries, one row per hour and
+    domain."""
+    store = _store(spark, store_root)
     refresh.backfill_reports(_materialized_general(spark, data_dir), first, last, store)
     return refresh.flatten_statistics1(store.read("statistics1"))
 

@@ -98,3 +98,14 @@ def test_export_documents_are_json_in_service_shapes(spark, sf_dir):
     stale = {r.name: json.loads(r.document) for r in
              export.report_documents(store, "2026-05-09 07:10:00").collect()}
     assert stale["top"] == {} and stale["bots"]["statistics"] == []
+
+
+def test_jobs_refresh_into_and_read_from_a_kept_store(spark, sf_dir):
+    root = fresh_path(spark, "kept")
+    written = jobs.refresh_reports(spark, sf_dir, store_root=root)
+    assert written.count() > 0
+    kept = {r.time_start for r in jobs.read_hourly_report(spark, sf_dir, store_root=root).collect()}
+    fresh = {r.time_start for r in jobs.read_hourly_report(spark, sf_dir).collect()}
+    assert kept == fresh
+    later = jobs.read_bot_report(spark, sf_dir, as_of="2026-05-09 07:10:00", store_root=root)
+    assert [r.statistics for r in later.collect()] == [[]]
