@@ -221,14 +221,16 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.quarantine_summary(rejected_events(spark, data_dir))
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def _ingest(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> dict[str, str]:
     lines = read_event_lines(use_utc(spark), data_dir)
-    return ingest.ingest_lines(lines, fresh_path(spark, "ingest"))
+    return ingest.ingest_lines(lines, tables_root or fresh_path(spark, "ingest"))
 
 
-def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch ingest of the raw feed into the keyed tables and quarantine; returns general."""
-    paths = _ingest(spark, data_dir)
+def ingest_event_lines(spark: SparkSession, data_dir: str,
+                       tables_root: str | None = None) -> DataFrame:
+    """Batch ingest of the raw feed into the keyed tables and quarantine under ``tables_root``
+    (a new folder when not given); returns general."""
+    paths = _ingest(spark, data_dir, tables_root)
     return spark.read.parquet(paths["general"])
 
 
