@@ -269,6 +269,16 @@ def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return refresh.written_hours(store, hours)
 
 
+def refresh_reports_by_date(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                            store_root: str | None = None) -> DataFrame:
+    """The hourly refresh over general kept partitioned by event date, the way a deployment
+    runs it: the window filter prunes to the window's dates and row groups.  Returns the
+    hourly rows written, as :func:`refresh_reports` does."""
+    store = _store(spark, store_root)
+    hours = refresh.refresh_reports(_materialized_general(spark, data_dir), as_of, store)
+    return refresh.written_hours(store, hours)
+
+
 def _reads(spark: SparkSession, data_dir: str, as_of, store_root: str | None):
     """The three report reads at ``as_of``: from the store at ``store_root`` as it is, or, when
     no store is given, from a new store refreshed at ``as_of``."""

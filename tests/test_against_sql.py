@@ -68,6 +68,7 @@ def test_raw_feed_job_matches_sql(spark, data_root, folder, name):
 
 STORE_CASES = {
     "refresh_reports": refresh.REFRESH_REPORTS_SQL,
+    "refresh_reports_by_date": refresh.REFRESH_REPORTS_SQL,
     "read_hourly_report": refresh.READ_HOURLY_REPORT_SQL,
     "read_bot_report": refresh.READ_BOT_REPORT_SQL,
     "read_top_creators_report": refresh.READ_TOP_CREATORS_REPORT_SQL,
