@@ -7,15 +7,46 @@ Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagefeed.llm import boilerplate_lines as boilerplate
+from pagefeed.llm import exact_duplicates as exact
 from pagefeed.llm import near_duplicates as near
+from pagefeed.llm import sharding
 from pagefeed.sources.tables import table_path
 
+SHARDS = 40
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, with its size in bytes and its text's checksum."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shard(rows, SHARDS, ["doc_id", "text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return near.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of equal texts of every document, with the hash of its text without blanks."""
+    return exact.exact_duplicates(
+        _table(spark, data_dir, "documents"),
+        carried={"text_sha256": F.sha2(exact.normalised(F.col("text")), 256)})
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's visible text without the lines that its host repeats."""
+    pages = _table(spark, data_dir, "pages").select(
+        "page_id", boilerplate.host(F.col("url")).alias("host"), boilerplate.visible_lines(F.col("html")).alias("lines"))
+    return boilerplate.drop_boilerplate(pages, "host", "lines").select(
+        "page_id", "host", F.array_join("lines", "\n").alias("text"), F.size("lines").alias("n_lines"), "dropped")
