@@ -6,18 +6,25 @@ Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagefeed import session
 from pagefeed.llm import boilerplate_lines as boilerplate
+from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding
 from pagefeed.llm import exact_duplicates as exact
 from pagefeed.llm import near_duplicates as near
-from pagefeed.llm import sharding
+from pagefeed.llm.storage import written
 from pagefeed.sources.tables import table_path
 
 SHARDS = 40
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold of every document, from its id alone."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -50,3 +57,32 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", boilerplate.host(F.col("url")).alias("host"), boilerplate.visible_lines(F.col("html")).alias("lines"))
     return boilerplate.drop_boilerplate(pages, "host", "lines").select(
         "page_id", "host", F.array_join("lines", "\n").alias("text"), F.size("lines").alias("n_lines"), "dropped")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _fold(4) == 2
+    langs, matrix = language.train(docs.where(F.coalesce(~held_out, F.lit(True))))
+    return language.identify(docs, langs, matrix).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix of all sources takes."""
+    rows = written(_table(spark, data_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-sizes")
+    return mixing.plan_mix(rows, "source", "size", ["doc_id", "size"], SHARDS).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secret_scans.find_secrets(_table(spark, data_dir, "documents"), session.fresh_path(spark, "secret-ledger"))
+    spans = secret_scans.spans_text({rule: F.col(rule) for rule in secret_scans.RULES})
+    return found.select("doc_id", *[F.size(rule).cast("long").alias(f"n_{rule}") for rule in secret_scans.RULES],
+                        F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the share and the places that match."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
