@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagefeed import session
 from pagefeed.llm import boilerplate_lines as boilerplate
-from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding
+from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding, toxicity
 from pagefeed.llm import exact_duplicates as exact
 from pagefeed.llm import near_duplicates as near
 from pagefeed.llm.storage import written
@@ -86,3 +86,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the share and the places that match."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of them is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold(3) == 1
+    model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (
+        F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
