@@ -14,6 +14,7 @@ from pagefeed.llm import boilerplate_lines as boilerplate
 from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding, toxicity
 from pagefeed.llm import exact_duplicates as exact
 from pagefeed.llm import near_duplicates as near
+from pagefeed.llm import repeated_passages as passages
 from pagefeed.llm.storage import written
 from pagefeed.sources.tables import table_path
 
@@ -95,3 +96,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (
         F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat across documents."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
