@@ -26,7 +26,7 @@ MAX_REPEATS = 2
 
 #: Blocks in an output shard on average, and rows that one task sorts.
 SHARD_BLOCKS = 64
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
