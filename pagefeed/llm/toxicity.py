@@ -24,8 +24,9 @@ WINDOW, STRIDE = 32, 16
 HIDDEN = 8
 THRESHOLD = 0.7
 
-#: About so many texts of each label are learned from, chosen by a hash of their id.
-TRAINING_DOCUMENTS = 2000
+#: About so many texts are learned from, chosen by a hash of their id.  Labels keep their natural shares, so
+#: that a score is a probability and clean texts stay below the threshold.
+TRAINING_DOCUMENTS = 4000
 
 CELLS = 1 << 16
 #: Texts that are added to either side when frequencies are compared, so that rare words say little.
@@ -200,15 +201,13 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
           label_column: str = "toxic") -> Broadcast:
     """Fit the network on labelled documents and broadcast it.
 
-    At most about ``TRAINING_DOCUMENTS`` texts of each label are read; that bounds the training, not
+    At most about ``TRAINING_DOCUMENTS`` texts are read; that bounds the training, not
     what is scored.  Rows without a label or a text teach nothing.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
         "id is not null and label in (0, 1)")
-    counts = {row["label"]: row["n"] for row in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    share = F.when(F.col("label") == 1, min(1.0, TRAINING_DOCUMENTS / max(1, counts.get(1, 0)))).otherwise(
-        min(1.0, TRAINING_DOCUMENTS / max(1, counts.get(0, 0))))
-    sample = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+    share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
+    sample = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").join(
         sample, "id").select("id", "text", "label").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     texts = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())
