@@ -55,17 +55,26 @@ def permute(spark: SparkSession, number: Column, total: int, seed: int) -> Colum
     few outside places first, so exactly the steps that some row may need are planned.
     """
     side = math.isqrt(max(total, 1) - 1) + 1
-    steps = F.array(*[F.lit(at) for at in range(_longest_walk(spark, total, side, seed) + 1)])
-    return F.aggregate(steps, number, lambda place, at: F.when(
-        (at == 0) | (place >= total), _feistel(place, side, seed)).otherwise(place))
+    return _walk(_feistel(number, side, seed), total, side, seed, _longest_walk(spark, total, side, seed))
+
+
+def _walk(place: Column, total: int, side: int, seed: int, steps: int) -> Column:
+    """Move a place on, at most ``steps`` times, until it is below ``total``."""
+    if not steps:
+        return place
+    return F.aggregate(F.array(*[F.lit(step) for step in range(steps)]), place, lambda at, _: F.when(
+        at >= total, _feistel(at, side, seed)).otherwise(at))
 
 
 def _longest_walk(spark: SparkSession, total: int, side: int, seed: int) -> int:
-    outside = spark.range(total, side * side)
-    steps = 0
-    while outside.limit(1).count():
-        steps += 1
-        outside = outside.select(_feistel(F.col("id"), side, seed).alias("id")).where(F.col("id") >= total)
+    """Steps after which every outside place is inside, but for those that only lead to each other."""
+    left, steps = side * side - total, 0
+    while left:
+        still = spark.range(total, side * side).where(
+            _walk(F.col("id"), total, side, seed, steps + 1) >= total).count()
+        if still == left:
+            break
+        left, steps = still, steps + 1
     return steps
 
 
