@@ -1,9 +1,9 @@
 """Strictly typed reads of JSON fields, JVM-side, through Spark's variant type.
 
-A payload is parsed once with ``try_parse_json`` (null when it is not JSON).  A field is read
-only when its JSON type is the one its column expects — an integer for ids, a string for texts,
-a boolean for flags — so ``"page_id": "17"`` or ``"user_is_bot": "true"`` read as null instead
-of being coerced.  Missing fields and JSON nulls read as null too.
+A payload is parsed once, whatever its size, and only its wanted fields are kept, each as a variant.
+A field is read only when its JSON type is the one its column expects — an integer for ids, a string for
+texts, a boolean for flags — so ``"page_id": "17"`` or ``"user_is_bot": "true"`` read as null
+instead of being coerced.  Missing fields and JSON nulls read as null too.
 """
 
 from __future__ import annotations
@@ -19,19 +19,34 @@ _KINDS = {
 }
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+# JSON only: no single quotes and no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_object(variant: Column) -> Column:
-    """True when a parsed payload is a JSON object."""
-    return F.try_variant_get(variant, "$", "struct<>").isNotNull()
+def parse(text: Column, names: list[str]) -> Column:
+    """Parse JSON text and keep the top-level fields ``names``; read the result with the functions below.
 
+    The text is parsed as the only entry of an array, followed by the text's own hash.  Text that goes on after
+    its first value adds an entry or breaks the array, and text that closes more than it opens hides the hash.
+    """
+    digest = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"payload":['), text, F.lit('],"digest":'), digest.cast("string"), F.lit("}"))
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    return F.struct(F.from_json(wrapped, f"payload array<struct<{fields}>>, digest bigint", _STRICT).alias("found"),
+                    digest.alias("digest"))
 
-def typed_field(variant: Column, path: str, kind: str) -> Column:
+
+def is_object(parsed: Column) -> Column:
+    """True when a parsed text is one JSON object and nothing else."""
+    found = parsed["found"]
+    whole = (found["digest"] == parsed["digest"]) & (F.size(found["payload"]) == 1)
+    return F.coalesce(whole & F.get(found["payload"], 0).isNotNull(), F.lit(False))
+
+
+def typed_field(parsed: Column, path: str, kind: str) -> Column:
     """The field at ``path`` (e.g. ``$.performer.user_id``) when its JSON type matches ``kind``
     (``bigint``, ``string`` or ``boolean``), else null."""
-    node = F.variant_get(variant, path, "variant")
-    return F.when(F.schema_of_variant(node) == F.lit(_KINDS[kind]),
+    name, _, rest = path.removeprefix("$.").partition(".")
+    node = F.variant_get(F.get(parsed["found"]["payload"], 0)[name], f"$.{rest}" if rest else "$", "variant")
+    return F.when(is_object(parsed) & (F.schema_of_variant(node) == F.lit(_KINDS[kind])),
                   F.variant_get(node, "$", kind))

@@ -27,6 +27,9 @@ EVENT_FIELDS = [
     ("user_is_bot", "$.performer.user_is_bot", "boolean"),
 ]
 
+# Top-level names that hold those fields.
+PAYLOAD_NAMES = list(dict.fromkeys(path.split(".")[1] for _, path, _ in EVENT_FIELDS))
+
 DECODED_COLUMNS = ["seq", "malformed", "review_date", "domain", "page_id", "page_title",
                    "user_id", "user_text", "user_is_bot"]
 
@@ -37,8 +40,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def payload_fields(payload: Column) -> list[Column]:
-    """Columns ``malformed`` and the seven typed fields of a parsed payload (a variant)."""
-    malformed = payload.isNull() | ~J.is_object(payload)
+    """Columns ``malformed`` and the seven typed fields of a parsed payload."""
+    malformed = ~J.is_object(payload)
     fields = {name: J.typed_field(payload, path, kind) for name, path, kind in EVENT_FIELDS}
     fields["review_date"] = parse_iso_seconds(fields.pop("rev_timestamp"))
     return [F.coalesce(malformed, F.lit(True)).alias("malformed")] + \
@@ -55,7 +58,7 @@ def decode_events(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     field would parse the text again.
     """
     extra = ["value"] if keep_value else []
-    parsed = F.struct(J.parse(F.substring("value", 6, 1 << 30)).alias("payload"))
+    parsed = F.struct(J.parse(F.substr("value", F.lit(6)), PAYLOAD_NAMES).alias("payload"))
     return (data_lines(lines).select("seq", *extra, F.inline(F.array(parsed)))
             .select("seq", *payload_fields(F.col("payload")), *extra))
 

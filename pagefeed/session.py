@@ -18,8 +18,10 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; hour buckets and labels are UTC hours."""
+    """Pin the session time zone to UTC, as hour buckets and labels are UTC hours, and accept JSON objects that
+    repeat a name, as most JSON readers do."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -65,7 +67,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     Beyond the bound the frame is returned as is and the join shuffles both sides (adaptive
     execution may still pick a broadcast once it has measured the real size).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 def read_text_capture(spark: SparkSession, path: str) -> DataFrame:
     """``(seq, value)`` lines of the text capture at ``path``, ordered by event time then text."""
     lines = spark.read.text(path)
-    event_time = F.get_json_object(F.substring("value", 6, 1 << 30), "$.rev_timestamp")
+    event_time = F.get_json_object(F.substr("value", F.lit(6)), "$.rev_timestamp")
     ordered = (lines.withColumn("_event_time", event_time)
                .orderBy(F.col("_event_time").asc_nulls_first(), F.col("value")))
     return ordered.select(F.monotonically_increasing_id().alias("seq"), "value")

@@ -19,7 +19,8 @@ from pagefeed.operators.keyed import admitted, last_write_wins
 from pagefeed.sources.streams import stream_page_creations
 from pagefeed.streaming import keyed_sink
 
-LATENESS = "8 hours"
+# Events up to eight hours late count; the watermark itself drops a row exactly as late as its delay.
+LATENESS = "8 hours 1 second"
 COUNTS = "hourly_counts"
 COUNT_SCHEMA = T.StructType([
     T.StructField("time_start", T.TimestampType()),
