@@ -55,15 +55,22 @@ def _written_general(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _materialized_general(spark: SparkSession, data_dir: str) -> DataFrame:
-    """General written once, partitioned by event date, for plans that read it several times.
+def _period_general(spark: SparkSession, data_dir: str, first, last) -> DataFrame:
+    """The general rows of every report window from ``first`` to ``last``, resolving only the keys
+    written in that period."""
+    return keyed.general_between(_log(spark, data_dir), ts_lit(ReportWindow.at(first).lo),
+                                 ts_lit(ReportWindow.at(last).hi))
+
+
+def _materialized(spark: SparkSession, general: DataFrame) -> DataFrame:
+    """``general`` written once, partitioned by event date, for plans that read it several times.
 
     Resolving the last write per key is the most expensive step of every report; a plan that
     reads general in several branches reads this table instead of resolving the log again in
     each branch, and its window filters are pushed down to the date partitions.
     """
     path = fresh_path(spark, "general-by-date")
-    compaction.compact_by_date(_general(spark, data_dir), path)
+    compaction.compact_by_date(general, path)
     return compaction.read_by_date(spark, path)
 
 
@@ -263,20 +270,19 @@ def refresh_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     store_root: str | None = None) -> DataFrame:
     """Refresh the three reports at ``as_of`` into the store at ``store_root`` (a new store when
     not given); returns the hourly rows written."""
-    store = _store(spark, store_root)
     general = _window_general(spark, data_dir, ReportWindow.at(as_of))
-    hours = refresh.refresh_reports(general, as_of, store)
-    return refresh.written_hours(store, hours)
+    return refresh.refresh_reports(general, as_of, _store(spark, store_root))
 
 
 def refresh_reports_by_date(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                            store_root: str | None = None) -> DataFrame:
-    """The hourly refresh over general kept partitioned by event date, the way a deployment
-    runs it: the window filter prunes to the window's dates and row groups.  Returns the
-    hourly rows written, as :func:`refresh_reports` does."""
-    store = _store(spark, store_root)
-    hours = refresh.refresh_reports(_materialized_general(spark, data_dir), as_of, store)
-    return refresh.written_hours(store, hours)
+                            store_root: str | None = None, general_path: str | None = None) -> DataFrame:
+    """The hourly refresh over general kept partitioned by event date at ``general_path``, the way a
+    deployment runs it: the window filter prunes to the window's dates and row groups.  Without a
+    kept table, one is built from the log first.  Returns the hourly rows written, as
+    :func:`refresh_reports` does."""
+    general = (compaction.read_by_date(use_utc(spark), general_path) if general_path
+               else _materialized(spark, _general(spark, data_dir)))
+    return refresh.refresh_reports(general, as_of, _store(spark, store_root))
 
 
 def _reads(spark: SparkSession, data_dir: str, as_of, store_root: str | None):
@@ -321,25 +327,39 @@ def backfill_reports(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
     ``first`` to ``last`` would have; returns the stored hourly entries, one row per hour and
     domain."""
     store = _store(spark, store_root)
-    refresh.backfill_reports(_materialized_general(spark, data_dir), first, last, store)
+    general = _materialized(spark, _period_general(spark, data_dir, first, last))
+    refresh.backfill_reports(general, first, last, store)
     return refresh.flatten_statistics1(store.read("statistics1"))
 
 
 def sliding_bot_counts(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
                        last=DEFAULT_LAST) -> DataFrame:
     """Bot-created pages per domain for every hourly window of a period."""
-    return sliding.sliding_bot_counts(_general(spark, data_dir), first, last)
+    return sliding.sliding_bot_counts(_period_general(spark, data_dir, first, last), first, last)
 
 
 def sliding_top_creators(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST,
                          last=DEFAULT_LAST) -> DataFrame:
     """The top twenty creators for every hourly window of a period."""
-    return sliding.sliding_top_creators(_materialized_general(spark, data_dir), first, last)
+    general = _materialized(spark, _period_general(spark, data_dir, first, last))
+    return sliding.sliding_top_creators(general, first, last)
+
 
+def median_seq(log: DataFrame, accuracy: int = 1_000_000) -> int:
+    """The lower median of the log's seq values.
 
-def median_seq(log: DataFrame) -> int:
-    """The lower median of the log's seq values."""
-    return int(log.agg(F.percentile_approx("seq", 0.5, 1_000_000)).first()[0])
+    A quantile sketch comes within one in ``accuracy`` rows of it; the values between the sketch's
+    answer and the exact rank are then counted off.
+    """
+    seq, values = F.col("seq"), log.select("seq").where("seq is not null")
+    near = values.agg(F.percentile_approx(seq, 0.5, accuracy)).first()[0]
+    total, below, upto = values.agg(F.count("*"), F.count_if(seq < near), F.count_if(seq <= near)).first()
+    rank = (total + 1) // 2
+    if rank > upto:
+        return values.where(seq > near).orderBy(seq).limit(rank - upto).agg(F.max(seq)).first()[0]
+    if rank <= below:
+        return values.where(seq < near).orderBy(seq.desc()).limit(below - rank + 1).agg(F.min(seq)).first()[0]
+    return near
 
 
 def late_event_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -362,9 +382,7 @@ def ingest_and_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     the hourly counts of that refresh."""
     paths = _ingest(spark, data_dir)
     general = spark.read.parquet(paths["general"])
-    store = _store(spark)
-    hours = refresh.refresh_reports(general, as_of, store)
-    return refresh.flatten_statistics1(refresh.written_hours(store, hours))
+    return refresh.flatten_statistics1(refresh.refresh_reports(general, as_of, _store(spark)))
 
 
 # Maintenance of the general table.
@@ -443,11 +461,18 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
-def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_report_requests(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The report log answered as documents, each request reading the store at its receipt;
-    documents of requests that name a file are also written as files."""
-    docs = answers.answer_report_requests(_parsed(spark, data_dir),
-                                          _materialized_general(spark, data_dir), _store(spark))
+    documents of requests that name a file are also written as files.
+
+    Without ``store_root``, a new store is first filled with the hourly refreshes of the hours in
+    which report requests arrived."""
+    parsed, store = _parsed(spark, data_dir), _store(spark, store_root)
+    period = answers.request_period(parsed) if store_root is None else None
+    if period:
+        general = _materialized(spark, _period_general(spark, data_dir, *period))
+        refresh.backfill_reports(general, *period, store)
+    docs = answers.report_documents(parsed, store)
     out = fresh_path(spark, "report-answers")
     docs.write.parquet(f"{out}/documents")
     written = spark.read.parquet(f"{out}/documents")

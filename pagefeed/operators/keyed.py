@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagefeed.schemas import REQUIRED_FIELDS, TABLE_COLUMNS, TABLE_KEYS
+from pagefeed.session import broadcast_if_bounded
 
 
 def reaches(table: str) -> Column:
@@ -35,12 +36,12 @@ def last_write_wins(writes: DataFrame, key: list[str], columns: list[str],
     """One row per ``key``: the values of the write with the greatest ``order``.
 
     Writes sharing an ``order`` value are copies of each other, so which copy wins is
-    irrelevant.  ``columns`` fixes the output column order and may include key columns.
+    irrelevant.  ``columns`` fixes the output column order and may include key columns.  Every
+    value is picked on its own, so a plan that needs only some columns shuffles only those, and
+    one that needs only numbers, times and flags is a hash aggregate.
     """
-    values = [c for c in columns if c not in key]
-    winner = F.max_by(F.struct(*values), F.col(order)).alias("_winner")
-    return (writes.groupBy(*key).agg(winner)
-            .select(*[F.col(c) if c in key else F.col(f"_winner.{c}") for c in columns]))
+    values = [F.max_by(c, order).alias(c) for c in columns if c not in key]
+    return writes.groupBy(*key).agg(*values).select(*columns)
 
 
 def keyed_table(writes: DataFrame, table: str) -> DataFrame:
@@ -84,8 +85,7 @@ def general_where(writes: DataFrame, condition: Column) -> DataFrame:
     """
     key = TABLE_KEYS["general"]
     candidates = admitted(writes, "general").where(condition).select(*key).distinct()
-    if candidates.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        candidates = F.broadcast(candidates)
+    candidates = broadcast_if_bounded(candidates, MAX_BROADCAST_KEYS)
     return general_table(writes.join(candidates, key, "left_semi")).where(condition)
 
 
@@ -99,9 +99,7 @@ def keyed_table_for(writes: DataFrame, table: str, wanted: DataFrame) -> DataFra
     columns = list(wanted.columns)
     if not set(columns) <= set(TABLE_KEYS[table]):
         raise ValueError(f"{columns} are not key columns of {table}")
-    selector = wanted.distinct()
-    if selector.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        selector = F.broadcast(selector)
+    selector = broadcast_if_bounded(wanted.distinct(), MAX_BROADCAST_KEYS)
     return keyed_table(writes.join(selector, columns, "left_semi"), table)
 
 
@@ -110,13 +108,9 @@ def general_matching(writes: DataFrame, wanted: DataFrame) -> DataFrame:
     only the keys that have a matching write (see :func:`general_where`)."""
     key = TABLE_KEYS["general"]
     columns = list(wanted.columns)
-    selector = wanted.distinct()
-    if selector.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        selector = F.broadcast(selector)
-    candidates = (admitted(writes, "general").join(selector, columns, "left_semi")
-                  .select(*key).distinct())
-    if candidates.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-        candidates = F.broadcast(candidates)
+    selector = broadcast_if_bounded(wanted.distinct(), MAX_BROADCAST_KEYS)
+    candidates = broadcast_if_bounded(
+        admitted(writes, "general").join(selector, columns, "left_semi").select(*key).distinct(), MAX_BROADCAST_KEYS)
     return (general_table(writes.join(candidates, key, "left_semi"))
             .join(selector, columns, "left_semi"))
 

@@ -77,8 +77,7 @@ def rank_creators(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     details = (per_title.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
                .groupBy("user_id")
                .agg(*totals, F.sort_array(F.collect_list("page_title")).alias("titles")))
-    return (ranked.select("rank", "user_id")
-            .join(F.broadcast(details), "user_id")
+    return (details.join(F.broadcast(ranked.select("rank", "user_id")), "user_id")
             .select(F.col("rank").cast("int").alias("rank"), "user_id", "user_name",
                     "pages_created", F.size("titles").cast("bigint").alias("page_count"),
                     "titles"))

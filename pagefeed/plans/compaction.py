@@ -2,9 +2,7 @@
 
 ``compact_by_date`` writes general partitioned by the UTC date of its event time, so a report
 over a window reads only the dates it covers.  ``recompact`` applies new log rows: only the
-dates that gain or lose a row are rewritten (dynamic partition overwrite); when a date would be
-left with no row at all, the whole table is written as a new version instead, because an
-emptied partition cannot be replaced by writing rows.
+dates that gain or lose a row are rewritten (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -65,32 +63,26 @@ def merge_into(existing: DataFrame, increment: DataFrame) -> DataFrame:
     return keep.unionByName(resolved)
 
 
-def recompact(existing_path: str, increment: DataFrame, new_version_path: str) -> str:
-    """Apply ``increment`` to the date-partitioned table at ``existing_path``.
-
-    Returns the path now holding the table: ``existing_path`` when the affected dates could be
-    rewritten in place, else ``new_version_path``.
-    """
+def recompact(path: str, increment: DataFrame) -> None:
+    """Apply ``increment`` to the date-partitioned table at ``path``, rewriting only the dates that
+    gain or lose a row."""
     spark = increment.sparkSession
-    old = spark.read.parquet(existing_path)
+    shared_dir(spark)
+    old = spark.read.parquet(path)
     merged = with_event_date(merge_into(old.select(*EVENT_COLUMNS), increment))
     key = TABLE_KEYS["general"]
     touched = admitted(increment, "general").select(*key).distinct()
-    before = old.join(touched, key, "left_semi").select(DATE_COLUMN)
-    after = merged.join(touched, key, "left_semi").select(DATE_COLUMN)
-    affected = before.unionByName(after).distinct()
-    emptied = affected.join(merged.select(DATE_COLUMN).distinct(), DATE_COLUMN, "left_anti")
-    if emptied.isEmpty():
-        # The rewrite reads the table it overwrites: cut the lineage with a reliable checkpoint
-        # in the shared folder first, so a lost executor never re-reads half-written files.
-        shared_dir(spark)
-        rewrite = (merged.join(broadcast_if_bounded(affected, MAX_BROADCAST_DATES), DATE_COLUMN,
-                               "left_semi")
-                   .select(*merged.columns).checkpoint())
-        _write_dates(rewrite, existing_path, dynamic=True)
-        return existing_path
-    _write_dates(merged, new_version_path, dynamic=False)
-    return new_version_path
+    affected = (old.join(touched, key, "left_semi").select(DATE_COLUMN)
+                .union(merged.join(touched, key, "left_semi").select(DATE_COLUMN)).distinct().checkpoint())
+    # The rewrite reads the table it overwrites: cut the lineage with a reliable checkpoint
+    # in the shared folder first, so a lost executor never re-reads half-written files.
+    rewrite = (merged.join(broadcast_if_bounded(affected, MAX_BROADCAST_DATES), DATE_COLUMN, "left_semi")
+               .select(*merged.columns).checkpoint())
+    _write_dates(rewrite, path, dynamic=True)
+    # A date without rows is not part of that write, so it is overwritten on its own, by nothing.
+    nothing = spark.createDataFrame([], rewrite.drop(DATE_COLUMN).schema)
+    for date, in affected.join(rewrite, DATE_COLUMN, "left_anti").collect():
+        nothing.write.mode("overwrite").parquet(f"{path}/{DATE_COLUMN}={date}")
 
 
 # Reference SQL: general with its UTC event date.

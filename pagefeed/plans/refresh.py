@@ -40,17 +40,17 @@ def _creator_entries(top: DataFrame):
         e["page_count"].alias("page_count"), e["titles"].alias("titles")))
 
 
-def refresh_reports(general: DataFrame, as_of, store: ReportStore) -> list:
+def refresh_reports(general: DataFrame, as_of, store: ReportStore) -> DataFrame:
     """Compute and store the three reports of the window of ``as_of``.
 
     The window's rows are persisted for the three aggregates of one refresh.  An empty window
-    stores no hourly row and empty bot and creator lists.  Returns the hour starts written.
+    stores no hourly row and empty bot and creator lists.  Returns the hourly rows written.
     """
     window = ReportWindow.at(as_of)
     rows = reports.window_rows(general, window).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         hourly = nest_hourly(reports.hourly_domain_counts(rows, window))
-        store.write("statistics1", hourly)
+        version = store.write("statistics1", hourly)
         bounds = [ts_lit(window.lo).alias("time_start"), ts_lit(window.hi).alias("time_end")]
         bots = reports.bot_pages_by_domain(rows, window)
         store.write("statistics2", bots.agg(_bots_entries(bots).alias("statistics"))
@@ -60,13 +60,7 @@ def refresh_reports(general: DataFrame, as_of, store: ReportStore) -> list:
                     .select(*bounds, "statistics"))
     finally:
         rows.unpersist()
-    return [window.lo + i * HOUR for i in range(int((window.hi - window.lo) / HOUR) + 1)]
-
-
-def written_hours(store: ReportStore, hours: list) -> DataFrame:
-    """The stored statistics1 rows of the given hour starts."""
-    return store.read("statistics1").where(
-        F.col("time_start").isin([ts_lit(h) for h in hours]))
+    return store.written("statistics1", version)
 
 
 def backfill_reports(general: DataFrame, first, last, store: ReportStore) -> None:

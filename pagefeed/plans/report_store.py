@@ -48,12 +48,18 @@ class ReportStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Store ``rows`` (time_start, time_end, statistics), replacing equal start times."""
+    def write(self, table: str, rows: DataFrame) -> int:
+        """Store ``rows`` (time_start, time_end, statistics), replacing equal start times; returns
+        the write's version."""
+        version = next_version()
         (rows.select(*STATISTICS[table].fieldNames())
-         .withColumn(VERSION, F.lit(next_version()))
-         .coalesce(1)
+         .withColumn(VERSION, F.lit(version))
          .write.mode("append").parquet(self.path(table)))
+        return version
+
+    def written(self, table: str, version: int) -> DataFrame:
+        """The rows that one write stored in ``table``."""
+        return self._log(table).where(F.col(VERSION) == version).drop(VERSION)
 
     def _log(self, table: str) -> DataFrame | None:
         if not path_exists(self.spark, self.path(table)):

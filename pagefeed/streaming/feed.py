@@ -69,9 +69,9 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return keyed_sink.read_table(spark, root, table)
 
 
-def compact_tables(spark: SparkSession, root: str) -> dict[str, int | None]:
-    """Fold the parts of the four keyed tables written so far into resolved bases."""
-    return {table: keyed_sink.compact(spark, root, table) for table in TABLE_ORDER}
+def compact_tables(spark: SparkSession, root: str, checkpoint: str) -> dict[str, int | None]:
+    """Fold the committed parts of the four keyed tables into resolved bases."""
+    return {table: keyed_sink.compact(spark, root, table, checkpoint) for table in TABLE_ORDER}
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

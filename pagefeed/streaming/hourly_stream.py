@@ -88,10 +88,11 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     return _newest(_counts_log(spark, root)).select(*COUNT_SCHEMA.fieldNames())
 
 
-def compact_counts(spark: SparkSession, root: str) -> int | None:
-    """Fold the emitted counts so far into a base in a new folder (keeping each count's batch,
-    so later batches still win); returns the last batch folded."""
-    log = _counts_log(spark, root)
+def compact_counts(spark: SparkSession, root: str, checkpoint: str) -> int | None:
+    """Fold the counts of committed batches into a base in a new folder (keeping each count's
+    batch, so later batches still win); returns the last batch folded."""
+    committed = keyed_sink.last_committed(spark, checkpoint)
+    log = _counts_log(spark, root).where(F.col(keyed_sink.BATCH_COLUMN) <= F.lit(committed))
     newest = log.agg(F.max(keyed_sink.BATCH_COLUMN)).first()[0]
     previous = keyed_sink.latest_base(spark, root, COUNTS)
     if newest is None or (previous is not None and newest <= previous):

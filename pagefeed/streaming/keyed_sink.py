@@ -7,7 +7,7 @@ rewrites exactly the same parts, so a replay never doubles a row.  A table is re
 all parts with the same last-write-wins rule, so the winner of a key depends only on ``seq``,
 never on batch boundaries or the order in which files arrived.
 
-Compaction folds the parts up to a batch into a resolved base written to a new folder,
+Compaction folds the parts of committed batches into a resolved base written to a new folder,
 ``<root>/<table>__base/through=<n>``; reads then resolve that base plus the parts written after
 it, so the work of a read stops growing with the number of micro-batches.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from pagefeed.operators.keyed import last_write_wins
 from pagefeed.schemas import PAGE_CREATIONS, TABLE_COLUMNS, TABLE_KEYS
-from pagefeed.session import path_exists
+from pagefeed.session import list_names, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -61,17 +61,20 @@ def _base_root(root: str, table: str) -> str:
 def latest_base(spark: SparkSession, root: str, table: str) -> int | None:
     """The last batch folded into the newest compacted base of ``table``, if any."""
     path = _base_root(root, table)
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [status.getPath().getName() for status in fs.listStatus(base)
-            if status.isDirectory() and status.getPath().getName().startswith("through=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))]
+    done = [name for name in list_names(spark, path)
+            if name.startswith("through=") and path_exists(spark, f"{path}/{name}/_SUCCESS")]
     return max((int(name.split("=", 1)[1]) for name in done), default=None)
 
 
+def last_committed(spark: SparkSession, checkpoint: str) -> int | None:
+    """The newest micro-batch that a stream's checkpoint lists as committed, if any.
+
+    A committed batch never runs again, and neither does any batch before it.
+    """
+    names = list_names(spark, f"{checkpoint}/commits")
+    return max((int(name) for name in names if name.isdigit()), default=None)
+
+
 def current_writes(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The newest base (if any) plus every part written after it."""
     schema = table_schema(table)
@@ -98,26 +101,29 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
                            TABLE_COLUMNS[table])
 
 
-def compact(spark: SparkSession, root: str, table: str) -> int | None:
-    """Fold every part written so far into a new resolved base; returns the last batch folded.
+def compact(spark: SparkSession, root: str, table: str, checkpoint: str) -> int | None:
+    """Fold the parts of all committed batches into a new resolved base; returns the last batch folded.
 
     The base is written to a folder of its own and becomes visible only once complete (its
     ``_SUCCESS`` marker), so a compaction that fails half-way leaves reads unchanged.  Run it
-    between micro-batches or alongside the stream: parts written later stay outside the base.
+    between micro-batches or alongside the stream: a part that its batch may still write again
+    stays outside the base, as ``checkpoint``, that of the stream, does not list the batch yet.
     """
     path = f"{root}/{table}"
-    if not path_exists(spark, path):
-        return None
+    committed = last_committed(spark, checkpoint)
+    if committed is None or not path_exists(spark, path):
+        return latest_base(spark, root, table)
     schema = table_schema(table)
     with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    newest = spark.read.schema(with_batch).parquet(path).agg({BATCH_COLUMN: "max"}).first()[0]
+    parts = spark.read.schema(with_batch).parquet(path)
+    newest = parts.where(parts[BATCH_COLUMN] <= committed).agg({BATCH_COLUMN: "max"}).first()[0]
     previous = latest_base(spark, root, table)
     if newest is None or (previous is not None and newest <= previous):
         return previous
-    upto = spark.read.schema(with_batch).parquet(path)
+    upto = parts.where(parts[BATCH_COLUMN] <= newest)
     if previous is not None:
         upto = upto.where(upto[BATCH_COLUMN] > previous)
-    upto = upto.where(upto[BATCH_COLUMN] <= newest).select(*schema.fieldNames())
+    upto = upto.select(*schema.fieldNames())
     if previous is not None:
         base = spark.read.schema(schema).parquet(f"{_base_root(root, table)}/through={previous}")
         writes = base.unionByName(upto)

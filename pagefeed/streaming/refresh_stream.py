@@ -1,59 +1,70 @@
 """The three window reports refreshed from a stream trigger instead of an hourly scheduler.
 
-Each micro-batch of the typed log is first upserted into the streamed general table; the
-reports are then refreshed for the stream's event-time clock (the latest event time seen), so
-the refresh follows the data rather than a wall clock and a replayed batch gives the same store.
-Only the keys written inside the refreshed window are resolved, from the unresolved per-batch
-parts, so the cost of a refresh follows the window, not the whole history.
+Each micro-batch of the typed log is first upserted into the streamed general table.  The reports
+are then refreshed for every hour since the last refresh, up to the stream's event-time clock (the
+latest event time seen), and again for hours that the batch wrote late events into.  So no hour is
+left out, however the log is cut into batches, and a replayed batch gives the same store.  Only
+the keys written in the refreshed period are resolved.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagefeed.functions.time import ReportWindow, ts_lit
+from pagefeed.functions.time import HOUR, ReportWindow, ts_lit
+from pagefeed.operators import sliding
 from pagefeed.operators.keyed import admitted, general_between
-from pagefeed.plans.refresh import refresh_reports
+from pagefeed.plans.refresh import backfill_reports
 from pagefeed.plans.report_store import ReportStore
 from pagefeed.sources.streams import stream_page_creations
 from pagefeed.streaming import keyed_sink
 from pagefeed.streaming.general_stream import GeneralUpsertWriter
 
 
-def _latest_micros(rows: DataFrame) -> int | None:
-    return rows.agg(F.unix_micros(F.max("review_date")).alias("t")).first()["t"]
-
-
-def _instant(micros: int) -> datetime:
-    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+def _hours(rows: DataFrame, column: str) -> list[datetime | None]:
+    """The hours of the smallest and the greatest time in a column, if there are any."""
+    hour = F.unix_seconds(F.date_trunc("hour", column))
+    return [None if seconds is None else datetime.fromtimestamp(seconds, timezone.utc)
+            for seconds in rows.agg(F.min(hour), F.max(hour)).first()]
 
 
 class RefreshingWriter:
-    """``foreachBatch`` sink: upsert the batch into general, then refresh the reports."""
+    """``foreachBatch`` sink: upsert the batch into general, then refresh the reports.
+
+    The last refreshed hour is that of the newest window in the store, so a restarted stream goes on there.
+    """
 
     def __init__(self, root: str, store: ReportStore):
         self.upsert = GeneralUpsertWriter(root)
         self.root = root
         self.store = store
-        self.clock: int | None = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.upsert(rows, batch_id)
-        spark = rows.sparkSession
-        parts = keyed_sink.current_writes(spark, self.root, "general")
-        latest = _latest_micros(parts if self.clock is None else admitted(rows, "general"))
-        if latest is not None:
-            self.clock = latest if self.clock is None else max(self.clock, latest)
-        if self.clock is None:
+        earliest, latest = _hours(admitted(rows, "general"), "review_date")
+        if earliest is None:
+            return
+        refreshed = _hours(self.store.read("statistics3"), "time_end")[1]
+        parts = keyed_sink.current_writes(rows.sparkSession, self.root, "general")
+        if refreshed is None:
+            first, last = _hours(parts, "review_date")
+            first += HOUR
+        else:
+            refreshed += sliding.LAG_HOURS * HOUR
+            first, last = min(earliest, refreshed) + HOUR, max(latest, refreshed)
+        if first > last:
             return
-        as_of = _instant(self.clock)
-        window = ReportWindow.at(as_of)
-        refresh_reports(general_between(parts, ts_lit(window.lo), ts_lit(window.hi)), as_of,
-                        self.store)
+        general = general_between(parts, ts_lit(ReportWindow.at(first).lo), ts_lit(ReportWindow.at(last).hi))
+        general = general.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            backfill_reports(general, first, last, self.store)
+        finally:
+            general.unpersist()
 
 
 def start_stream_refresh(spark: SparkSession, source: str, root: str, store: ReportStore,

@@ -70,6 +70,7 @@ def test_lookup_documents_equal_single_questions(spark, sf_dir, parsed):
         lookups.pages_between(info, "2026-05-08 23:00:00", "2026-05-09 05:00:00")).first()
     assert docs[8] == {"info": [e.asDict() for e in between["info"]]}
     assert docs[9] == {"info": []}
+    assert docs[16] == docs[1] and len(docs) == 15
     for bad in (10, 11, 12, 13, 15):
         assert docs[bad] == "Invalid request"
 
@@ -86,10 +87,9 @@ def test_named_documents_are_written_once_per_file(spark, sf_dir, parsed):
 
 def test_report_answers_equal_a_refresh_read_at_receipt(spark, sf_dir):
     reqs = read_api_requests(spark, sf_dir)
-    parsed = requests.parse_requests(reqs)
     general = keyed.general_table(read_page_creations(spark, sf_dir)).persist()
-    docs = answers.answer_report_requests(parsed, general,
-                                          ReportStore(spark, fresh_path(spark, "served")))
+    docs = jobs.answer_report_requests(spark, sf_dir)
+    assert docs.count() == reqs.where("service = 'reports'").count()
     sample = (docs.where(F.col("valid")).orderBy("request_id").limit(3).collect())
     assert sample
     for row in sample:

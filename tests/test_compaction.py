@@ -29,27 +29,25 @@ def _w(seq, day, domain, page_id, title, user_id=1):
             "u1" if user_id is not None else None, False)
 
 
-def test_recompact_moves_rows_and_rewrites_emptied_dates(spark):
+def test_recompact_moves_rows_and_empties_dates(spark):
     first = _log(spark, [_w(1, 4, "en", 1, "A"), _w(2, 5, "en", 2, "B"), _w(3, 6, "de", 1, "C")])
     path = fresh_path(spark, "dates")
     compaction.compact_by_date(keyed.general_table(first), path)
 
-    # Page (en, 2) moves from May 5 to May 4 and May 5 becomes empty: a new version is written.
+    # Page (en, 2) moves from May 5 to May 4 and May 5 becomes empty.
     increment = _log(spark, [_w(4, 4, "en", 2, "B2"), _w(5, 6, "de", 9, "D", user_id=None)])
-    now = compaction.recompact(path, increment, fresh_path(spark, "dates-v2"))
-    assert now != path
-    table = spark.read.parquet(now)
+    compaction.recompact(path, increment)
+    table = spark.read.parquet(path)
     assert _rows(table) == _rows(keyed.general_table(first.unionByName(increment)))
     by_date = {(r.domain, r.page_id): r.event_date for r in table.collect()}
     assert by_date[("en", 2)] == dt.date(2026, 5, 4)
     assert table.where(F.col("event_date") == dt.date(2026, 5, 5)).count() == 0
 
-    # A further increment that empties no date is applied in place, only to its dates.
+    # A further increment that empties no date.
     more = _log(spark, [_w(6, 6, "de", 1, "C2"), _w(7, 7, "fr", 3, "E")])
-    again = compaction.recompact(now, more, fresh_path(spark, "dates-v3"))
-    assert again == now
+    compaction.recompact(path, more)
     expected = keyed.general_table(first.unionByName(increment).unionByName(more))
-    assert _rows(spark.read.parquet(again)) == _rows(expected)
+    assert _rows(spark.read.parquet(path)) == _rows(expected)
 
 
 def test_increment_merge_is_exact_and_replayable(spark, data_root):

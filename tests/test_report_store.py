@@ -72,8 +72,7 @@ def test_hourly_read_leaves_out_the_hour_starting_at_hi(spark, sf_dir):
     window = ReportWindow.at(jobs.DEFAULT_AS_OF)
     at_hi = general.where(F.col("review_date") == F.lit(window.hi.replace(tzinfo=None)))
     store = ReportStore(spark, fresh_path(spark, "hi"))
-    hours = refresh.refresh_reports(general, jobs.DEFAULT_AS_OF, store)
-    stored = {r.time_start for r in refresh.written_hours(store, hours).collect()}
+    stored = {r.time_start for r in refresh.refresh_reports(general, jobs.DEFAULT_AS_OF, store).collect()}
     labels = {r.time_start for r in refresh.read_reports(store, jobs.DEFAULT_AS_OF)[0].collect()}
     assert "5:00" not in labels
     if at_hi.count():

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pagefeed.functions.time import HOUR
 from pagefeed.operators import audits, keyed
 from pagefeed.plans import ingest
 from pagefeed.session import fresh_path
@@ -67,7 +68,7 @@ def test_restarts_with_late_landed_files_equal_batch_ingest(spark, lines, batch_
 
 
 class FailingOnce(feed.FeedBatchWriter):
-    """Fails batch 1 after writing two of its tables, the first time only."""
+    """Fails batch 1 after writing two of its tables and half of a third, the first time only."""
 
     failed = False
 
@@ -75,6 +76,7 @@ class FailingOnce(feed.FeedBatchWriter):
         if batch_id == 1 and not FailingOnce.failed:
             decoded = feed.decode_events(lines, keep_value=True)
             self.write_table(decoded, "page_domain", batch_id)
+            self.write_table(decoded.where("seq % 2 = 0"), "general", batch_id)
             self.write_quarantine(decoded, batch_id)
             FailingOnce.failed = True
             raise RuntimeError("made-up failure in the middle of a micro-batch")
@@ -89,6 +91,8 @@ def test_replayed_batch_changes_nothing(spark, lines, batch_tables):
     first = _run(feed.start_feed_ingest(*args, writer=FailingOnce(f"{base}/tables"),
                                         max_files_per_trigger=1))
     assert first is not None
+    # A compaction before the replay leaves out what the failed batch wrote.
+    assert set(feed.compact_tables(spark, f"{base}/tables", f"{base}/cp").values()) == {0}
     assert _run(feed.start_feed_ingest(*args, max_files_per_trigger=1)) is None
     assert _streamed(spark, f"{base}/tables") == batch_tables
 
@@ -155,6 +159,13 @@ def test_stream_refresh_matches_a_batch_refresh_at_the_event_clock(spark, data_r
             refresh.ReportWindow.at(clock).lo.replace(tzinfo=None)))
         assert _rows(streamed) == _rows(batch_store.read(table))
 
+    at_once = ReportStore(spark, f"{base}/store-at-once")
+    assert _run(refresh_stream.start_stream_refresh(
+        spark, f"{base}/landing", f"{base}/tables-at-once", at_once, f"{base}/cp-at-once")) is None
+    hours = [sorted(row.time_start for row in one.read("statistics3").collect()) for one in (store, at_once)]
+    assert hours[0] == hours[1]
+    assert {b - a for a, b in zip(hours[0], hours[0][1:])} == {HOUR}
+
 
 def test_compaction_between_runs_keeps_the_tables(spark, lines, batch_tables):
     base = fresh_path(spark, "compact")
@@ -164,9 +175,9 @@ def test_compaction_between_runs_keeps_the_tables(spark, lines, batch_tables):
             land(chunk, f"{base}/landing")
         assert _run(feed.start_feed_ingest(spark, f"{base}/landing", f"{base}/tables",
                                            f"{base}/cp", max_files_per_trigger=1)) is None
-        folded = feed.compact_tables(spark, f"{base}/tables")
+        folded = feed.compact_tables(spark, f"{base}/tables", f"{base}/cp")
         assert set(folded.values()) == {{0: 1, 1: 2, 2: 3}[n]}
-    assert feed.compact_tables(spark, f"{base}/tables")["general"] == 3
+    assert feed.compact_tables(spark, f"{base}/tables", f"{base}/cp")["general"] == 3
     assert _streamed(spark, f"{base}/tables") == batch_tables
 
 
@@ -181,5 +192,5 @@ def test_hourly_counts_compaction_keeps_the_newest_counts(spark, data_root):
             spark, f"{base}/landing", f"{base}/counts", f"{base}/cp",
             max_files_per_trigger=1)) is None
         before = _rows(hourly_stream.read_counts(spark, f"{base}/counts"))
-        assert hourly_stream.compact_counts(spark, f"{base}/counts") is not None
+        assert hourly_stream.compact_counts(spark, f"{base}/counts", f"{base}/cp") is not None
         assert _rows(hourly_stream.read_counts(spark, f"{base}/counts")) == before
