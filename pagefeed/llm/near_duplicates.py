@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = written(_links_to_smallest(crowd, sets), "near-links")
     labels = connected_components(links)
-    links = links.union(_links_between_components(crowd, sets, labels))
+    links = labels.union(_links_between_components(crowd, sets, labels))
     repeated = sketches.groupBy("node").agg(F.min("low"), F.max("low")).where("min(low) < max(low)")
     same_id = (sketches.join(repeated, "node", "left_semi").where("n_shingles > 0")
                .join(classes, ["low", "high"]).select("node", "first"))
