@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents of every source up to its target share; some are repeated, some left out."""
     sized = docs.withColumn("_words", mixing.word_count(F.col("text")))
-    return mixing.draw_mix(mixing.plan_mix(sized, "source", "_words", ["doc_id", "_words"], SHARDS), docs.columns, SHARDS)
+    return mixing.draw_mix(mixing.plan_mix(sized, "source", "_words", ["doc_id", "_words"], SHARDS), docs.columns)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -155,8 +155,10 @@ def plan_mix(df: DataFrame, source: str, size: str, key: list[str], shards: int,
         *[c for c in df.columns if c not in (*added, "_size", "_source")], *added)
 
 
-def draw_mix(planned: DataFrame, columns: list[str], shards: int) -> DataFrame:
-    """The rows of a planned mix, one for each draw, gathered by shard and shuffled inside it."""
-    return (planned.select(*columns, F.explode("draws").alias("_draw"))
-            .repartition(shards, "_draw.shard").sortWithinPartitions("_draw.shard", "_draw.place")
-            .select(*columns))
+def draw_mix(planned: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a planned mix, one for each draw, ordered by shard and shuffled inside it.
+
+    A shard may span several tasks, so the number of shards does not bound the work of one task.
+    """
+    return planned.select(*columns, F.explode("draws").alias("_draw")).orderBy(
+        "_draw.shard", "_draw.place").select(*columns)
