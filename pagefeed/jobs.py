@@ -46,12 +46,12 @@ def _window_general(spark: SparkSession, data_dir: str, window: ReportWindow) ->
     return keyed.general_between(_log(spark, data_dir), ts_lit(window.lo), ts_lit(window.hi))
 
 
-def _written_general(spark: SparkSession, data_dir: str) -> DataFrame:
-    """General resolved once and written as is to the shared folder, for whole-history plans
-    that read it in several branches (a written table cuts the lineage, so no branch resolves
-    the log again)."""
+def _written_general(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """General, or some columns of it, resolved once and written as is to the shared folder, for
+    whole-history plans that read it in several branches (a written table cuts the lineage, so no
+    branch resolves the log again) or join it on skewed keys."""
     path = fresh_path(spark, "general")
-    _general(spark, data_dir).write.parquet(path)
+    _general(spark, data_dir).select(*(columns or "*")).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -188,8 +188,8 @@ def pages_between_document(spark: SparkSession, data_dir: str, start_date=DEFAUL
 
 def superseded_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted writes that lost to a later write of the same page."""
-    log = _log(spark, data_dir)
-    return audits.superseded_writes(log, keyed.general_table(log))
+    return audits.superseded_writes(
+        _log(spark, data_dir), _written_general(spark, data_dir, "domain", "page_id", "seq"))
 
 
 def page_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

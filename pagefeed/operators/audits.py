@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagefeed.operators.keyed import (GENERAL_TABLE_SQL, INFO_PER_DATE_TABLE_SQL, PAGES_TABLE_SQL,
                                       admitted)
+from pagefeed.session import fresh_path
 
 # Rows per seq range in the arrival-order scan of :func:`late_arrivals`; one range is one task.
 ROWS_PER_RANGE = 2_000_000
@@ -16,8 +18,9 @@ ROWS_PER_RANGE = 2_000_000
 def superseded_writes(writes: DataFrame, general: DataFrame) -> DataFrame:
     """Admitted writes that are not the winner of their (domain, page_id), with the winner's seq.
 
-    Copies sharing a seq collapse to one row.  The join is on the general key; a page rewritten
-    very often makes that key skewed, which adaptive execution splits (skew-join handling).
+    Copies sharing a seq collapse to one row.  ``general`` should be a stored table: then both
+    sides of the join are plain shuffles, and adaptive execution can split a page that is
+    rewritten very often.  It can't when the join reads the winners' aggregate directly.
     """
     lost = (admitted(writes, "general")
             .select("seq", "domain", "page_id", "page_title", "review_date")
@@ -55,26 +58,19 @@ def late_arrivals(writes: DataFrame, lateness_seconds: int = 8 * 3600,
     """Writes whose event time is more than ``lateness_seconds`` behind the greatest event time
     of the writes that arrived before them (smaller seq).
 
-    The running maximum over arrival order is a distributed prefix scan: seq is cut into ranges
-    of about ``rows_per_range`` rows at approximate quantiles; a per-range maximum (one small
-    row per range) gives, through a running max over the ranges, the maximum of everything
-    before each range; inside a range a window ordered by seq finishes the scan.  No task ever
-    holds more than one range, however many rows there are.
+    The running maximum over arrival order is a distributed prefix scan: the rows are range
+    partitioned by seq, about ``rows_per_range`` to a range, and written once.  A per-range
+    maximum (one small row per range) gives, through a running max over the ranges, the maximum
+    of everything before each range; inside a range a window ordered by seq finishes the scan.
     """
     rows = (writes.where(F.col("review_date").isNotNull())
             .select("seq", "domain", "review_date")
             .dropDuplicates(["seq"]))
-    ranges = max(1, -(-rows.count() // rows_per_range))
-    cuts = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(rows.approxQuantile("seq", probs, 1.0 / (4 * ranges))))
-    if cuts:
-        splits = [-float("inf")] + [float(c) for c in cuts] + [float("inf")]
-        rows = Bucketizer(splits=splits, inputCol="seq_value", outputCol="seq_range") \
-            .transform(rows.withColumn("seq_value", F.col("seq").cast("double")))
-    else:
-        rows = rows.withColumn("seq_range", F.lit(0.0))
+    ranges = max(1, math.ceil(rows.count() / rows_per_range))
+    path = fresh_path(writes.sparkSession, "arrivals")
+    (rows.repartitionByRange(ranges, "seq").withColumn("seq_range", F.spark_partition_id())
+     .write.parquet(path))
+    rows = writes.sparkSession.read.parquet(path)
     per_range = rows.groupBy("seq_range").agg(F.max("review_date").alias("range_max"))
     before = (per_range
               .withColumn("before_max", F.max("range_max").over(
@@ -83,7 +79,7 @@ def late_arrivals(writes: DataFrame, lateness_seconds: int = 8 * 3600,
     within = Window.partitionBy("seq_range").orderBy("seq") \
         .rowsBetween(Window.unboundedPreceding, -1)
     scanned = (rows.withColumn("within_max", F.max("review_date").over(within))
-               .join(F.broadcast(before), "seq_range")
+               .join(before, "seq_range")
                .withColumn("prior_max", F.greatest("within_max", "before_max")))
     gap = F.unix_seconds("prior_max") - F.unix_seconds("review_date")
     return (scanned.where(gap > lateness_seconds)
