@@ -17,7 +17,7 @@ from pagefeed.llm import words
 LONGEST = 3
 CELL_BITS = 15
 
-#: About so many documents of each language are learned from, chosen by a hash of their text.
+#: About so many different texts of each language are learned from, chosen by their hash.
 TRAINING_DOCUMENTS = 4000
 
 UNKNOWN = "und"
@@ -58,18 +58,19 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, lang_column: str = "lang", text_column: str = "text") -> tuple[list[str], np.ndarray]:
     """Languages, and the log probability of every cell in each, from rows with text and language.
 
-    At most about ``TRAINING_DOCUMENTS`` texts of a language are read; that bounds the training, not
-    what is scored.  Priors are equal.  Rows without text or language are left out.
+    At most about ``TRAINING_DOCUMENTS`` different texts of a language are read, each once however many
+    copies it has; that bounds the training, not what is scored.  Priors are equal.  Rows without text or language are left out.
     """
     rows = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where(
-        "lang is not null and text is not null")
-    known = {row["lang"]: row["n"] for row in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+        "lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    known = {row["lang"]: row["n"] for row in rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     langs = sorted(known)
     matrix = np.ones((1 << CELL_BITS, len(langs)))
     if langs:
         share = F.element_at(F.create_map(*[x for lang in langs for x in (
-            F.lit(lang), F.lit(min(1.0, TRAINING_DOCUMENTS / known[lang])))]), F.col("lang"))
-        sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+            F.lit(lang), F.lit(min(1.0, TRAINING_DOCUMENTS / max(1, known[lang]))))]), F.col("lang"))
+        sample = rows.where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)).groupBy("lang", "hash").agg(
+            F.first("text").alias("text"))
         counts = sample.mapInArrow(_count_cells, "lang string, cell long, n long").groupBy("lang", "cell").agg(
             F.sum("n").alias("n")).toArrow()
         column = {lang: at for at, lang in enumerate(langs)}
