@@ -69,11 +69,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document a mix of all sources takes."""
+    """How much of every document a mix of all sources takes, and the shard and place of each draw."""
     rows = written(_table(spark, data_dir, "documents").select(
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "document-sizes")
     return mixing.plan_mix(rows, "source", "size", ["doc_id", "size"], SHARDS).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), "draws")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
