@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagefeed import session
 from pagefeed.llm import boilerplate_lines as boilerplate
-from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding, toxicity
+from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding, similarity_join, toxicity
 from pagefeed.llm import exact_duplicates as exact
 from pagefeed.llm import near_duplicates as near
 from pagefeed.llm import repeated_passages as passages
@@ -101,3 +101,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat across documents."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents that share four fifths of their five-word shingles, for every document."""
+    return similarity_join.similar_documents(_table(spark, data_dir, "documents"))
