@@ -45,12 +45,12 @@ VERIFY_COST = 0.25
 BROADCAST_ROWS = 2_000_000
 
 #: Rounds that compare sets with one common member before all pairs between groups are looked at.
-ROUNDS = 3
+ROUNDS = 2
 
 SKETCH_SCHEMA = "doc long, set long, n_shingles long"
 LOOK_SCHEMA = "token long, set long, credit int"
 SET_SCHEMA = "set long, tokens array<long>"
-PREFIX_SCHEMA = "set long, n int, matches int, token long"
+PREFIX_SCHEMA = "set long, n int, matches int, token long, rest int"
 
 
 def missing(sizes: np.ndarray) -> np.ndarray:
@@ -127,12 +127,15 @@ def choose_matches(size: int, counts: np.ndarray) -> int:
 
     ``counts`` are the frequencies of the set's shared shingles, the rarest first.  Shingles that no other set
     has come before them in the prefix and cost nothing.  A set with too many of those has no partner.
+    The cost is that of partners of the same size, which most are.
     """
-    spare = int(missing(np.int64(size))) - (size - len(counts))
+    alone = size - len(counts)
+    spare = int(missing(np.int64(size))) - alone
     if spare < 0:
         return 0
-    met = np.cumsum(counts, dtype=np.float64)[spare:]
-    asked = np.arange(1, len(met) + 1)
+    asked = np.arange(1, len(counts) - spare + 1)
+    length = np.maximum(size * (100 - SIMILARITY) // (100 + SIMILARITY) - alone + asked, 0)
+    met = np.concatenate([[0.0], np.cumsum(counts, dtype=np.float64)])[length]
     return int(np.argmin(met + met / asked * size * VERIFY_COST)) + 1
 
 
@@ -143,11 +146,12 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.lexsort([tokens, counts])
             matches = choose_matches(size, counts[order])
             if matches:
-                length = int(missing(np.int64(size))) - (size - len(counts)) + matches
-                rows = np.full((3, length), [[key], [size], [matches]])
+                alone = size - len(counts)
+                chosen = tokens[order[:int(missing(np.int64(size))) - alone + matches]]
+                rest = size - alone - np.arange(len(chosen))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[0]), pa.array(rows[1].astype(np.int32)), pa.array(rows[2].astype(np.int32)),
-                     pa.array(tokens[order[:length]])], ["set", "n", "matches", "token"])
+                    [pa.array(np.full(len(chosen), key)), *[pa.array(np.full(len(chosen), x, np.int32)) for x in (size, matches)],
+                     pa.array(chosen), pa.array(rest.astype(np.int32))], ["set", "n", "matches", "token", "rest"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,13 +216,11 @@ def _links(sets: DataFrame) -> DataFrame:
     shared = held.join(counts, "token").groupBy("set", "n").agg(F.collect_list(F.struct("count", "token")).alias("shared"))
     prefixes = written(shared.mapInArrow(_prefixes, PREFIX_SCHEMA).distinct(), "set-prefixes")
 
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    groups = links.toDF("set", "group")
+    groups = sets.sparkSession.createDataFrame([], "set long, group long")
     for turn in range(ROUNDS):
-        found = written(_verified(_pairs_with_one(_between_groups(prefixes, groups), turn), sets), "set-links")
-        links = links.union(found)
-        groups = connected_components(links).toDF("set", "group")
-    return links.union(_verified(_candidates(_between_groups(prefixes, groups)), sets))
+        found = _verified(_pairs_with_one(_between_groups(prefixes, groups), turn), sets)
+        groups = connected_components(groups.union(found)).toDF("set", "group")
+    return groups.union(_verified(_candidates(_between_groups(prefixes, groups)), sets))
 
 
 def _between_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -239,10 +241,15 @@ def _pairs_with_one(entries: DataFrame, turn: int) -> DataFrame:
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
-    """Pairs of sets of different groups that share as many prefix shingles as either asks for."""
-    one, other = (entries.select("token", *[F.col(x).alias(f"{x}_{side}") for x in ("set", "group", "n", "matches")]) for side in "ab")
-    near = f"set_a < set_b and group_a != group_b and 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)"
-    return (one.join(other, "token").where(near).groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
+    """Pairs of sets of different groups that share as many prefix shingles as either asks for.
+
+    Of those first common shingles, each leaves enough of both sets (``rest``, itself included) for the pair to be similar.
+    """
+    one, other = (entries.select("token", *[F.col(x).alias(f"{x}_{side}") for x in ("set", "group", "n", "matches", "rest")])
+                  for side in "ab")
+    enough = (f"{100 + SIMILARITY} * (least(rest_a, rest_b) + least(matches_a, matches_b) - 1) >= {SIMILARITY} * (n_a + n_b)")
+    return (one.join(other, "token").where(f"set_a < set_b and group_a != group_b and {enough}")
+            .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
             .agg(F.count("*").alias("met"), F.first(F.least("matches_a", "matches_b")).alias("asked"))
             .where("met >= asked").select("a", "b"))
 
