@@ -6,12 +6,14 @@ Each function takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefeed import session
 from pagefeed.llm import boilerplate_lines as boilerplate
-from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding, similarity_join, toxicity
+from pagefeed.llm import decontamination, language, mixing, secret_scans, sharding, similarity_join, token_alignment, toxicity
 from pagefeed.llm import exact_duplicates as exact
 from pagefeed.llm import near_duplicates as near
 from pagefeed.llm import repeated_passages as passages
@@ -106,3 +108,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of documents that share four fifths of their five-word shingles, for every document."""
     return similarity_join.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary align in every document, and how common their links are.
+
+    The vocabulary files lie in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, data_dir, "documents")
+    files = token_alignment.load_tokenizers(docs, *[os.path.join(folder, x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    spelled = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = written(token_alignment.align_tokens(docs, files).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", *counts, spelled.alias("groups_sha256"), "links"), "alignments")
+    scores = token_alignment.score_links(aligned)
+    return aligned.join(scores, "row", "left").select("doc_id", *counts, *[
+        F.coalesce(x, F.lit(0)).alias(x) for x in ("n_best", "count_sum")], "groups_sha256")
