@@ -39,7 +39,11 @@ FIRST_LOOK = 16
 COMBINED = 4_000_000
 
 #: Cost of verifying a candidate, for each of its shingles, in list entries read.
-VERIFY_COST = 0.25
+VERIFY_COST = 0.05
+
+#: 64-bit words in the bitmap of a set, where every shingle flips one bit.  Two bitmaps differ in no more bits than their
+#: sets in shingles.
+BITMAP_WORDS = 8
 
 #: Rows of ids or pairs that may be broadcast; beyond, the join shuffles both sides.
 BROADCAST_ROWS = 2_000_000
@@ -49,7 +53,7 @@ ROUNDS = 2
 
 SKETCH_SCHEMA = "doc long, set long, n_shingles long"
 LOOK_SCHEMA = "token long, set long, credit int"
-SET_SCHEMA = "set long, tokens array<long>"
+SET_SCHEMA = "set long, tokens array<long>, bits array<long>"
 PREFIX_SCHEMA = "set long, n int, matches int, token long, rest int"
 
 
@@ -119,7 +123,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.text_slices(batch, "text"):
             shingles, offsets, prints = _sets(part.column("text"))
             tokens = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(prints), tokens], ["set", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(prints), tokens, _bitmaps(shingles, offsets)], ["set", "tokens", "bits"])
+
+
+def _bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    size, texts = 64 * BITMAP_WORDS, len(offsets) - 1
+    place = (shingles % np.uint64(size)).astype(np.int64) + size * np.repeat(np.arange(texts), np.diff(offsets))
+    flipped = np.packbits(np.bincount(place, minlength=size * texts) % 2 == 1).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flipped) + 1, BITMAP_WORDS, dtype=np.int32)), pa.array(flipped))
 
 
 def choose_matches(size: int, counts: np.ndarray) -> int:
@@ -220,7 +231,8 @@ def _links(sets: DataFrame) -> DataFrame:
     for turn in range(ROUNDS):
         found = _verified(_pairs_with_one(_between_groups(prefixes, groups), turn), sets)
         groups = connected_components(groups.union(found)).toDF("set", "group")
-    return groups.union(_verified(_candidates(_between_groups(prefixes, groups)), sets))
+    entries = _between_groups(prefixes, groups).join(sets.select("set", "bits"), "set")
+    return groups.union(_verified(_candidates(entries), sets))
 
 
 def _between_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -243,12 +255,15 @@ def _pairs_with_one(entries: DataFrame, turn: int) -> DataFrame:
 def _candidates(entries: DataFrame) -> DataFrame:
     """Pairs of sets of different groups that share as many prefix shingles as either asks for.
 
-    Of those first common shingles, each leaves enough of both sets (``rest``, itself included) for the pair to be similar.
+    Of those first common shingles, each leaves enough of both sets (``rest``, itself included) for the pair to be similar,
+    and the bitmaps of both sets differ in few enough bits.
     """
-    one, other = (entries.select("token", *[F.col(x).alias(f"{x}_{side}") for x in ("set", "group", "n", "matches", "rest")])
+    one, other = (entries.select("token", *[F.col(x).alias(f"{x}_{side}") for x in ("set", "group", "n", "matches", "rest", "bits")])
                   for side in "ab")
     enough = (f"{100 + SIMILARITY} * (least(rest_a, rest_b) + least(matches_a, matches_b) - 1) >= {SIMILARITY} * (n_a + n_b)")
-    return (one.join(other, "token").where(f"set_a < set_b and group_a != group_b and {enough}")
+    apart = " + ".join(f"bit_count(bits_a[{word}] ^ bits_b[{word}])" for word in range(BITMAP_WORDS))
+    near = f"{100 + SIMILARITY} * ({apart}) <= {100 - SIMILARITY} * (n_a + n_b)"
+    return (one.join(other, "token").where(f"set_a < set_b and group_a != group_b and {enough} and {near}")
             .groupBy(F.col("set_a").alias("a"), F.col("set_b").alias("b"))
             .agg(F.count("*").alias("met"), F.first(F.least("matches_a", "matches_b")).alias("asked"))
             .where("met >= asked").select("a", "b"))
@@ -256,5 +271,5 @@ def _candidates(entries: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = session.broadcast_if_bounded(written(pairs, "set-pairs"), BROADCAST_ROWS)
-    first = sets.toDF("a", "tokens_a").join(pairs, "a")
-    return first.join(sets.toDF("b", "tokens_b"), "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(_similar, "a long, b long")
+    one, other = (sets.select(F.col("set").alias(side), F.col("tokens").alias(f"tokens_{side}")) for side in "ab")
+    return one.join(pairs, "a").join(other, "b").select("a", "b", "tokens_a", "tokens_b").mapInArrow(_similar, "a long, b long")
