@@ -28,18 +28,23 @@ def parse(text: Column, names: list[str]) -> Column:
 
     The text is parsed as the only entry of an array, followed by the text's own hash.  Text that goes on after
     its first value adds an entry or breaks the array, and text that closes more than it opens hides the hash.
+    Text that closes the array and opens another one passes that test.  It has a closing bracket, and such text
+    also has to leave the hash readable as the value of a field, where no array can be closed.
     """
     digest = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"payload":['), text, F.lit('],"digest":'), digest.cast("string"), F.lit("}"))
+    after = F.concat(F.lit(',"digest":'), digest.cast("string"), F.lit("}"))
     fields = ", ".join(f"`{name}`: variant" for name in names)
-    return F.struct(F.from_json(wrapped, f"payload array<struct<{fields}>>, digest bigint", _STRICT).alias("found"),
-                    digest.alias("digest"))
+    entry = F.from_json(F.concat(F.lit('{"payload":['), text, F.lit("]"), after),
+                        f"payload array<struct<{fields}>>, digest bigint", _STRICT)
+    value = F.from_json(F.concat(F.lit('{"payload":'), text, after), "digest bigint", _STRICT)
+    return F.struct(entry.alias("found"), digest.alias("digest"),
+                    F.when(F.contains(text, F.lit("]")), value["digest"]).otherwise(digest).alias("closed"))
 
 
 def is_object(parsed: Column) -> Column:
     """True when a parsed text is one JSON object and nothing else."""
     found = parsed["found"]
-    whole = (found["digest"] == parsed["digest"]) & (F.size(found["payload"]) == 1)
+    whole = (found["digest"] == parsed["digest"]) & (parsed["closed"] == parsed["digest"]) & (F.size(found["payload"]) == 1)
     return F.coalesce(whole & F.get(found["payload"], 0).isNotNull(), F.lit(False))
 
 
