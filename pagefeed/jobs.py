@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefeed.functions.time import HOUR, ReportWindow, to_utc, ts_lit
-from pagefeed.operators import audits, decode, keyed, lookups, reports, requests, sliding
-from pagefeed.plans import answers, compaction, export, ingest, refresh
+from pagefeed.operators import as_known, audits, decode, keyed, lookups, reports, requests, sliding, spreading
+from pagefeed.plans import answers, compaction, export, ingest, kept_tables, refresh
 from pagefeed.plans.report_store import ReportStore
 from pagefeed.schemas import EVENT_COLUMNS
 from pagefeed.session import fresh_path, use_utc
 from pagefeed.sources.tables import (read_api_requests, read_event_lines, read_page_creations,
                                      table_path)
-from pagefeed.streaming import feed, general_stream, hourly_stream, refresh_stream
+from pagefeed.streaming import feed, general_stream, hourly_stream, refresh_stream, service
 
 DEFAULT_AS_OF = "2026-05-09 06:30:00"
 DEFAULT_FIRST = "2026-05-04 07:00:00"
@@ -133,38 +133,50 @@ def domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Lookups.
 
-def domains(spark: SparkSession, data_dir: str) -> DataFrame:
+# Lookups.  Each reads the kept tables at ``tables_root`` (see update_kept_tables), or resolves the log without one.
+
+def _keyed(spark: SparkSession, data_dir: str, table: str, tables_root: str | None) -> DataFrame:
+    if tables_root:
+        return kept_tables.read(use_utc(spark), tables_root, table)
+    return keyed.keyed_table(_log(spark, data_dir), table)
+
+
+def domains(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
     """Domains in which a page was created."""
-    return lookups.domains(keyed.page_domain_table(_log(spark, data_dir)))
+    return lookups.domains(_keyed(spark, data_dir, "page_domain", tables_root))
 
 
-def titles_by_user(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID) -> DataFrame:
+def titles_by_user(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID,
+                   tables_root: str | None = None) -> DataFrame:
     """Every page a user created, repeated titles kept."""
+    if tables_root:
+        return lookups.titles_by_user(_keyed(spark, data_dir, "general", tables_root), user_id)
     mine = F.col("user_id") == F.lit(user_id).cast("bigint")
     return lookups.titles_by_user(keyed.general_where(_log(spark, data_dir), mine), user_id)
 
 
-def domain_page_count(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN) -> DataFrame:
+def domain_page_count(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN,
+                      tables_root: str | None = None) -> DataFrame:
     """Pages created in a domain, counted over the general table."""
-    return lookups.page_count(_general(spark, data_dir), domain)
+    return lookups.page_count(_keyed(spark, data_dir, "general", tables_root), domain)
 
 
-def domain_page_count_keyed(spark: SparkSession, data_dir: str,
-                            domain: str = DEFAULT_DOMAIN) -> DataFrame:
+def domain_page_count_keyed(spark: SparkSession, data_dir: str, domain: str = DEFAULT_DOMAIN,
+                            tables_root: str | None = None) -> DataFrame:
     """The page count question asked of the page_domain table (one row per domain)."""
-    return lookups.page_count(keyed.page_domain_table(_log(spark, data_dir)), domain)
+    return lookups.page_count(_keyed(spark, data_dir, "page_domain", tables_root), domain)
 
 
-def title_by_page_id(spark: SparkSession, data_dir: str, page_id: int = DEFAULT_PAGE_ID) -> DataFrame:
+def title_by_page_id(spark: SparkSession, data_dir: str, page_id: int = DEFAULT_PAGE_ID,
+                     tables_root: str | None = None) -> DataFrame:
     """The title the pages table holds for a page id."""
-    return lookups.title_by_page_id(keyed.pages_table(_log(spark, data_dir)), page_id)
+    return lookups.title_by_page_id(_keyed(spark, data_dir, "pages", tables_root), page_id)
 
 
 def pages_between(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
-                  end_date=DEFAULT_END) -> DataFrame:
+                  end_date=DEFAULT_END, tables_root: str | None = None) -> DataFrame:
     """Pages created strictly between two instants, from info_per_date."""
-    return lookups.pages_between(keyed.info_per_date_table(_log(spark, data_dir)),
-                                 start_date, end_date)
+    return lookups.pages_between(_keyed(spark, data_dir, "info_per_date", tables_root), start_date, end_date)
 
 
 def domains_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,6 +419,36 @@ def upsert_general_increment(spark: SparkSession, data_dir: str, cut: int | None
     return spark.read.parquet(f"{root}/v1")
 
 
+def update_kept_tables(spark: SparkSession, data_dir: str, cut: int | None = None,
+                       tables_root: str | None = None) -> DataFrame:
+    """Merge the log rows after ``cut`` into the kept tables at ``tables_root``; returns the parts that changed.
+
+    Without a folder, the tables are first built in a new one from the log up to ``cut``, by default half of it.
+    """
+    log = _log(spark, data_dir)
+    cut = median_seq(log.select("seq").distinct()) if cut is None else cut
+    if tables_root is None:
+        tables_root = fresh_path(spark, "kept-tables")
+        kept_tables.build(log.where(F.col("seq") <= cut), tables_root)
+    return kept_tables.merge(tables_root, log.where(F.col("seq") > cut))
+
+
+def report_restatements(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
+    """How far published hourly counts were off: entries that the hourly refreshes stored from what had arrived by then,
+    and that a refresh over the complete log gives otherwise."""
+    log = _log(spark, data_dir)
+    runs = as_known.runs_reached(log, first, last)
+    published = sliding.backfill_hourly_counts(as_known.general_as_known(log, runs), first, last)
+    restated = sliding.backfill_hourly_counts(_period_general(spark, data_dir, first, last), first, last)
+    return as_known.count_restatements(published, restated)
+
+
+def spreading_titles(spark: SparkSession, data_dir: str, length: int = 24, min_domains: int = 3) -> DataFrame:
+    """Titles created in at least ``min_domains`` sites within ``length`` hours, by how many people and bots."""
+    general = _written_general(spark, data_dir, "page_title", "domain", "review_date", "user_id", "user_is_bot")
+    return spreading.spreading_titles(general, length, min_domains)
+
+
 # Request logs.
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -515,11 +557,23 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_stream.read_counts(spark, f"{root}/counts")
 
 
-def stream_refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the reports from a stream of the typed log; returns the stored hourly entries."""
+def stream_refresh_reports(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
+    """Refresh the reports of the hours from ``first`` to ``last`` from a stream of the typed log; returns the stored
+    hourly entries."""
     use_utc(spark)
     root = fresh_path(spark, "stream-refresh")
     store = ReportStore(spark, f"{root}/store")
     _run(refresh_stream.start_stream_refresh(spark, table_path(data_dir, "page_creations"),
-                                             f"{root}/tables", store, f"{root}/checkpoint"))
+                                             f"{root}/tables", store, f"{root}/checkpoint", first, last))
+    return refresh.flatten_statistics1(store.read("statistics1"))
+
+
+def run_feed_service(spark: SparkSession, data_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST) -> DataFrame:
+    """Ingest the landed raw feed as a stream and refresh the reports of every hour from ``first`` to ``last`` at the line
+    that reaches it; returns the stored hourly entries."""
+    use_utc(spark)
+    root = fresh_path(spark, "feed-service")
+    store = ReportStore(spark, f"{root}/store")
+    _run(service.start_feed_service(spark, table_path(data_dir, "event_lines"), f"{root}/tables", store,
+                                    f"{root}/checkpoint", first, last))
     return refresh.flatten_statistics1(store.read("statistics1"))

@@ -24,6 +24,13 @@ WINDOW_HOURS = 6
 LAG_HOURS = 1
 # Largest row count of a side broadcast on a bound derived from the parameters.
 MAX_BROADCAST_ROWS = 1_000_000
+# Optional columns of general: the first and the last run that know a row (see operators.as_known).
+# Without them, every run knows all rows.
+KNOWN_SPAN = ["known_from", "known_to"]
+
+
+def _span(rows: DataFrame) -> list[str]:
+    return [column for column in KNOWN_SPAN if column in rows.columns]
 
 
 def _covering_rows(general: DataFrame, first, last) -> DataFrame:
@@ -44,11 +51,13 @@ def _fan_out(partials: DataFrame, first, last) -> DataFrame:
         .otherwise(plus_hours(F.col("hour"), LAG_HOURS + 1))
     start = F.greatest(earliest, ts_lit(floor_hour(first)))
     end = F.least(plus_hours(F.col("hour"), WINDOW_HOURS + LAG_HOURS), ts_lit(floor_hour(last)))
+    if _span(partials):
+        start, end = F.greatest(start, KNOWN_SPAN[0]), F.least(end, KNOWN_SPAN[1])
     return (partials.withColumn("_start", start).withColumn("_end", end)
             .where(F.col("_start") <= F.col("_end"))
             .withColumn("run_hour", F.explode(F.sequence("_start", "_end",
                                                          F.expr("INTERVAL 1 HOUR"))))
-            .drop("_start", "_end"))
+            .drop("_start", "_end", *KNOWN_SPAN))
 
 
 def _window_labels(run_hour: Column) -> list[Column]:
@@ -63,7 +72,7 @@ def run_count(first, last) -> int:
 def sliding_bot_counts(general: DataFrame, first, last) -> DataFrame:
     """Bot-created pages per domain for the window of every run ``first .. last``."""
     partials = (_with_hour_bucket(_covering_rows(general, first, last))
-                .groupBy("domain", "hour", "on_hour")
+                .groupBy("domain", "hour", "on_hour", *_span(general))
                 .agg(F.count_if(F.col("user_is_bot")).alias("bots")))
     return (_fan_out(partials, first, last)
             .groupBy("run_hour", "domain").agg(F.sum("bots").cast("bigint").alias("created_by_bots"))
@@ -78,7 +87,7 @@ def sliding_top_creators(general: DataFrame, first, last, k: int = TOP_K) -> Dat
     ranked (run, user) pairs: at most ``k`` per run, a bound known from the parameters.
     """
     rows = _with_hour_bucket(_covering_rows(general, first, last))
-    partials = rows.groupBy("user_id", "hour", "on_hour").agg(
+    partials = rows.groupBy("user_id", "hour", "on_hour", *_span(general)).agg(
         F.count(F.lit(1)).alias("n"), F.min("user_text").alias("name"))
     per_run = (_fan_out(partials, first, last)
                .groupBy("run_hour", "user_id")
@@ -93,7 +102,7 @@ def sliding_top_creators(general: DataFrame, first, last, k: int = TOP_K) -> Dat
     if small:
         top_pairs, top_users = F.broadcast(top_pairs), F.broadcast(top_users)
     title_partials = (rows.join(top_users, "user_id", "left_semi")
-                      .select("user_id", "hour", "on_hour", "page_title").distinct())
+                      .select("user_id", "hour", "on_hour", "page_title", *_span(general)).distinct())
     titles = (_fan_out(title_partials, first, last)
               .join(top_pairs, ["run_hour", "user_id"], "left_semi")
               .groupBy("run_hour", "user_id")
@@ -111,7 +120,10 @@ def backfill_hourly_counts(general: DataFrame, first, last) -> DataFrame:
 
     Each hour is last rewritten by the latest run whose window holds it; for every hour up to
     ``last - 2h`` that run holds the whole hour, and for ``last - 1h`` only its first instant.
+    Where runs know different rows, an hour keeps the entries of the last run that found any in it.
     """
+    if _span(general):
+        return _known_hourly_counts(general, first, last)
     lo = floor_hour(first) - (WINDOW_HOURS + LAG_HOURS) * HOUR
     final = floor_hour(last) - LAG_HOURS * HOUR
     rows = rows_between(general, lo, final)
@@ -122,6 +134,16 @@ def backfill_hourly_counts(general: DataFrame, first, last) -> DataFrame:
                     "domain", "page_count"))
 
 
+def _known_hourly_counts(general: DataFrame, first, last) -> DataFrame:
+    partials = (_with_hour_bucket(_covering_rows(general, first, last))
+                .groupBy("hour", "on_hour", "domain", *KNOWN_SPAN).agg(F.count(F.lit(1)).alias("n")))
+    per_run = _fan_out(partials, first, last).groupBy("run_hour", "hour", "domain").agg(F.sum("n").alias("page_count"))
+    # At most one row per hour of the period.
+    final = F.broadcast(per_run.groupBy("hour").agg(F.max("run_hour").alias("run_hour")))
+    return per_run.join(final, ["run_hour", "hour"]).select(
+        F.col("hour").alias("time_start"), plus_hours(F.col("hour"), 1).alias("time_end"), "domain", "page_count")
+
+
 # Reference SQL at the default period, runs 2026-05-04 07:00 to 2026-05-14 07:00 UTC, over the
 # general table.
 _RUNS = ("SELECT range AS run_hour FROM range(TIMESTAMP '2026-05-04 07:00:00', "

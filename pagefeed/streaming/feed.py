@@ -35,12 +35,15 @@ class FeedBatchWriter:
     def write_quarantine(self, decoded: DataFrame, batch_id: int) -> None:
         keyed_sink.write_part(rejected_events(decoded), self.root, QUARANTINE, batch_id)
 
+    def write(self, decoded: DataFrame, batch_id: int) -> None:
+        for table in TABLE_ORDER:
+            self.write_table(decoded, table, batch_id)
+        self.write_quarantine(decoded, batch_id)
+
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         decoded = decode_events(lines, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for table in TABLE_ORDER:
-                self.write_table(decoded, table, batch_id)
-            self.write_quarantine(decoded, batch_id)
+            self.write(decoded, batch_id)
         finally:
             decoded.unpersist()
 

@@ -75,8 +75,8 @@ def last_committed(spark: SparkSession, checkpoint: str) -> int | None:
     return max((int(name) for name in names if name.isdigit()), default=None)
 
 
-def current_writes(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The newest base (if any) plus every part written after it."""
+def current_writes(spark: SparkSession, root: str, table: str, before: int | None = None) -> DataFrame:
+    """The newest base (if any) plus every part written after it, or those of batches ``before`` one only."""
     schema = table_schema(table)
     through = latest_base(spark, root, table)
     path = f"{root}/{table}"
@@ -87,6 +87,8 @@ def current_writes(spark: SparkSession, root: str, table: str) -> DataFrame:
         parts = spark.read.schema(with_batch).parquet(path)
         if through is not None:
             parts = parts.where(parts[BATCH_COLUMN] > through)
+        if before is not None:
+            parts = parts.where(parts[BATCH_COLUMN] < before)
         parts = parts.select(*schema.fieldNames())
     if through is None:
         return parts

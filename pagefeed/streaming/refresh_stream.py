@@ -4,7 +4,8 @@ Each micro-batch of the typed log is first upserted into the streamed general ta
 are then refreshed for every hour since the last refresh, up to the stream's event-time clock (the
 latest event time seen), and again for hours that the batch wrote late events into.  So no hour is
 left out, however the log is cut into batches, and a replayed batch gives the same store.  Only
-the keys written in the refreshed period are resolved.
+the keys written in the refreshed period are resolved.  Events outside the period ``first`` to ``last`` never
+move the clock, so one wrong event time cannot start years of refreshes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagefeed.functions.time import HOUR, ReportWindow, ts_lit
+from pagefeed.functions.time import HOUR, ReportWindow, floor_hour, ts_lit
 from pagefeed.operators import sliding
 from pagefeed.operators.keyed import admitted, general_between
 from pagefeed.plans.refresh import backfill_reports
@@ -39,24 +40,30 @@ class RefreshingWriter:
     The last refreshed hour is that of the newest window in the store, so a restarted stream goes on there.
     """
 
-    def __init__(self, root: str, store: ReportStore):
+    def __init__(self, root: str, store: ReportStore, first, last):
         self.upsert = GeneralUpsertWriter(root)
         self.root = root
         self.store = store
+        self.first, self.last = floor_hour(first), floor_hour(last)
+
+    def _inside(self, writes: DataFrame) -> DataFrame:
+        """The writes whose event times can belong to a refresh of the period."""
+        return writes.where(F.col("review_date").between(ts_lit(ReportWindow.at(self.first).lo), ts_lit(self.last)))
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.upsert(rows, batch_id)
-        earliest, latest = _hours(admitted(rows, "general"), "review_date")
+        earliest, latest = _hours(self._inside(admitted(rows, "general")), "review_date")
         if earliest is None:
             return
         refreshed = _hours(self.store.read("statistics3"), "time_end")[1]
         parts = keyed_sink.current_writes(rows.sparkSession, self.root, "general")
         if refreshed is None:
-            first, last = _hours(parts, "review_date")
+            first, last = _hours(self._inside(parts), "review_date")
             first += HOUR
         else:
             refreshed += sliding.LAG_HOURS * HOUR
             first, last = min(earliest, refreshed) + HOUR, max(latest, refreshed)
+        first = max(first, self.first)
         if first > last:
             return
         general = general_between(parts, ts_lit(ReportWindow.at(first).lo), ts_lit(ReportWindow.at(last).hi))
@@ -68,10 +75,10 @@ class RefreshingWriter:
 
 
 def start_stream_refresh(spark: SparkSession, source: str, root: str, store: ReportStore,
-                         checkpoint: str, available_now: bool = True,
+                         checkpoint: str, first, last, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = stream_page_creations(spark, source, max_files_per_trigger=max_files_per_trigger)
-    sink = (stream.writeStream.foreachBatch(RefreshingWriter(root, store))
+    sink = (stream.writeStream.foreachBatch(RefreshingWriter(root, store, first, last))
             .option("checkpointLocation", checkpoint))
     if available_now:
         sink = sink.trigger(availableNow=True)

@@ -3,12 +3,13 @@
 import pytest
 
 from pagefeed import jobs
-from pagefeed.operators import audits, decode, keyed, lookups, reports, requests, sliding
+from pagefeed.operators import audits, decode, keyed, lookups, reports, requests, sliding, spreading
 from pagefeed.plans import compaction, ingest, refresh
 from tests.compare import assert_same_rows
 
 CASES = {
     "table_general": keyed.GENERAL_TABLE_SQL,
+    "spreading_titles": spreading.SPREADING_TITLES_SQL,
     "table_page_domain": keyed.PAGE_DOMAIN_TABLE_SQL,
     "table_pages": keyed.PAGES_TABLE_SQL,
     "table_info_per_date": keyed.INFO_PER_DATE_TABLE_SQL,

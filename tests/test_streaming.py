@@ -147,8 +147,9 @@ def test_stream_refresh_matches_a_batch_refresh_at_the_event_clock(spark, data_r
     for chunk in seq_chunks(log, 3):
         land(chunk, f"{base}/landing")
     store = ReportStore(spark, f"{base}/store")
+    period = "2026-05-01 07:00:00", "2026-05-20 00:00:00"
     assert _run(refresh_stream.start_stream_refresh(
-        spark, f"{base}/landing", f"{base}/tables", store, f"{base}/cp",
+        spark, f"{base}/landing", f"{base}/tables", store, f"{base}/cp", *period,
         max_files_per_trigger=1)) is None
     general = keyed.general_table(log)
     clock = general.agg(F.max("review_date")).first()[0]
@@ -161,9 +162,16 @@ def test_stream_refresh_matches_a_batch_refresh_at_the_event_clock(spark, data_r
 
     at_once = ReportStore(spark, f"{base}/store-at-once")
     assert _run(refresh_stream.start_stream_refresh(
-        spark, f"{base}/landing", f"{base}/tables-at-once", at_once, f"{base}/cp-at-once")) is None
-    hours = [sorted(row.time_start for row in one.read("statistics3").collect()) for one in (store, at_once)]
-    assert hours[0] == hours[1]
+        spark, f"{base}/landing", f"{base}/tables-at-once", at_once, f"{base}/cp-at-once", *period)) is None
+    wrong = log.where("review_date is not null and user_id is not null").limit(1)
+    for year in (1970, 2099):  # wrong event times, made up for the test
+        land(wrong.withColumns({"review_date": F.lit(f"{year}-01-01").cast("timestamp"), "page_id": F.lit(-year).cast("long"),
+                                "page_title": F.lit("x"), "user_text": F.lit("x"), "user_is_bot": F.lit(False)}), f"{base}/landing")
+    dated = ReportStore(spark, f"{base}/store-wrong-dates")
+    assert _run(refresh_stream.start_stream_refresh(
+        spark, f"{base}/landing", f"{base}/tables-wrong-dates", dated, f"{base}/cp-wrong-dates", *period, max_files_per_trigger=2)) is None
+    hours = [sorted(row.time_start for row in one.read("statistics3").collect()) for one in (store, at_once, dated)]
+    assert hours[0] == hours[1] == hours[2]
     assert {b - a for a, b in zip(hours[0], hours[0][1:])} == {HOUR}
 
 
