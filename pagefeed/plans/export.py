@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagefeed.operators.report_reads import hourly_document, object_document
 from pagefeed.plans.refresh import read_reports
 from pagefeed.plans.report_store import ReportStore
+from pagefeed.session import name_as_json
 
 
 def report_documents(store: ReportStore, as_of) -> DataFrame:
@@ -20,8 +21,9 @@ def report_documents(store: ReportStore, as_of) -> DataFrame:
 
 
 def export_report_json(store: ReportStore, as_of, out_dir: str) -> DataFrame:
-    """Write each document as a JSON file under ``out_dir/name=<name>/`` and return them."""
+    """Write each document to ``out_dir/name=<name>/document.json`` and return them."""
     docs = report_documents(store, as_of)
     docs.repartition("name").write.mode("overwrite").partitionBy("name").text(out_dir)
+    name_as_json(docs.sparkSession, out_dir)
     written = docs.sparkSession.read.text(out_dir)
     return written.select("name", F.col("value").alias("document"))

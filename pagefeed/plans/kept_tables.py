@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagefeed.operators.keyed import MAX_BROADCAST_KEYS, keyed_table, last_write_wins
 from pagefeed.plans import compaction
 from pagefeed.schemas import EVENT_COLUMNS, TABLE_COLUMNS, TABLE_KEYS, TABLE_ORDER
-from pagefeed.session import broadcast_if_bounded, fresh_path, list_names, path_exists
+from pagefeed.session import broadcast_if_bounded, list_names, path_exists, stored
 
 WHOLE_TABLES = [table for table in TABLE_ORDER if table != "general"]
 CHANGE_COLUMNS = ["table_name", "part", "rows_before", "added", "removed", "replaced", "rows_after"]
@@ -72,10 +72,10 @@ def merge(root: str, landed: DataFrame) -> DataFrame:
     reports = []
     for table in WHOLE_TABLES:
         kept = read(spark, root, table)
-        winners = _stored(_winners(kept, keyed_table(landed, table), table), table)
+        winners = stored(_winners(kept, keyed_table(landed, table), table), table)
         changes = winners.select(F.lit("all").alias("part"), _flag(F.col("old_seq").isNull()).alias("added"), F.lit(0).alias("removed"),
                                  _flag(F.col("old_seq").isNotNull()).alias("replaced"))
-        reports.append(_stored(_counted(changes, kept.agg(F.count("*").alias("rows_before"), F.lit("all").alias("part")), table), "changes"))
+        reports.append(stored(_counted(changes, kept.agg(F.count("*").alias("rows_before"), F.lit("all").alias("part")), table), "changes"))
         if not winners.isEmpty():
             merged = last_write_wins(kept.unionByName(winners.select(*TABLE_COLUMNS[table])), TABLE_KEYS[table], TABLE_COLUMNS[table])
             merged.write.parquet(f"{root}/{table}/version={_versions(spark, root, table)[-1] + 1}")
@@ -85,20 +85,13 @@ def merge(root: str, landed: DataFrame) -> DataFrame:
 
 def _merge_general(root: str, landed: DataFrame) -> DataFrame:
     kept = read(landed.sparkSession, root, "general")
-    winners = _stored(_winners(kept, keyed_table(landed, "general"), "general", "review_date"), "general")
+    winners = stored(_winners(kept, keyed_table(landed, "general"), "general", "review_date"), "general")
     date, old = F.to_date("review_date").cast("string"), F.to_date("old_review_date").cast("string")
     stays = old.eqNullSafe(date)
     changes = winners.select(date.alias("part"), _flag(~stays).alias("added"), F.lit(0).alias("removed"), _flag(stays).alias("replaced")).union(
         winners.where(old.isNotNull() & ~stays).select(old.alias("part"), F.lit(0), F.lit(1), F.lit(0)))
     before = kept.groupBy(F.col(compaction.DATE_COLUMN).cast("string").alias("part")).agg(F.count("*").alias("rows_before"))
-    report = _stored(_counted(changes, before, "general"), "changes")
+    report = stored(_counted(changes, before, "general"), "changes")
     if not winners.isEmpty():
         compaction.recompact(f"{root}/general", winners.select(*EVENT_COLUMNS))
     return report
-
-
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the shared folder: what they are computed from is about to change."""
-    path = fresh_path(rows.sparkSession, f"merged-{name}")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
