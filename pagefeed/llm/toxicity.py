@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagefeed.llm import words
@@ -27,6 +27,8 @@ THRESHOLD = 0.7
 #: About so many texts are learned from, chosen by a hash of their id.  Labels keep their natural shares, so
 #: that a score is a probability and clean texts stay below the threshold.
 TRAINING_DOCUMENTS = 4000
+#: Bytes of those texts together.  Fewer texts are learned from if they are longer; each is read whole.
+TRAINING_BYTES = 64_000_000
 
 CELLS = 1 << 16
 #: Texts that are added to either side when frequencies are compared, so that rare words say little.
@@ -197,19 +199,27 @@ def score_texts(texts: pa.Array, model: dict) -> np.ndarray:
     return _sigmoid(np.maximum.reduceat(logits, starts[:-1]).astype(np.float64))
 
 
+def place_in_sample(column: str) -> Column:
+    """A fixed place from 0 to 1 for every value, so that any share of the values can be chosen, however small."""
+    hashed = F.xxhash64(column)
+    return (F.pmod(hashed, F.lit(1 << 20)) + F.pmod(F.shiftright(hashed, 20), F.lit(1 << 32)) / (1 << 32)) / (1 << 20)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "toxic") -> Broadcast:
     """Fit the network on labelled documents and broadcast it.
 
-    At most about ``TRAINING_DOCUMENTS`` texts are read; that bounds the training, not
+    At most about ``TRAINING_DOCUMENTS`` texts with ``TRAINING_BYTES`` are read; that bounds the training, not
     what is scored.  Rows without a label or a text teach nothing.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
         "id is not null and label in (0, 1)")
     share = min(1.0, TRAINING_DOCUMENTS / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").join(
-        sample, "id").select("id", "text", "label").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
+    sample = known.withColumn("place", place_in_sample("id")).where(F.col("place") < share)
+    chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").join(sample, "id")
+    size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = chosen.where(F.col("place") < share * min(1.0, TRAINING_BYTES / max(1, size))).select(
+        "id", "text", "label").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     texts = rows.column("text").combine_chunks() if rows.num_rows else pa.array([], pa.string())
     return docs.sparkSession.sparkContext.broadcast(fit(texts, rows.column("label").to_numpy().astype(np.float32)))
 
