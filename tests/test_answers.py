@@ -9,7 +9,7 @@ from pagefeed import jobs
 from pagefeed.operators import keyed, lookups, requests
 from pagefeed.plans import answers, export, refresh
 from pagefeed.plans.report_store import ReportStore
-from pagefeed.session import fresh_path
+from pagefeed.session import fresh_path, list_names
 from pagefeed.sources.tables import read_api_requests, read_page_creations
 
 # Request bodies made up for the test, covering each question and the invalid forms.
@@ -80,6 +80,7 @@ def test_named_documents_are_written_once_per_file(spark, sf_dir, parsed):
     docs = answers.lookup_documents(parsed, log)
     out = fresh_path(spark, "files")
     answers.write_named_documents(docs, out)
+    assert list_names(spark, f"{out}/file_name=all_domains") == ["document.json"]
     files = spark.read.text(out).collect()
     assert [(r.file_name, len(json.loads(r.value)["domains"]) > 0) for r in files] == \
         [("all_domains", True)]
