@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagefeed.functions.time import HOUR, ReportWindow, to_utc, ts_lit
-from pagefeed.operators import as_known, audits, decode, keyed, lookups, reports, requests, sliding, spreading
+from pagefeed.operators import (as_known, audits, creators, decode, keyed, lookups, reports, requests, sliding, spreading,
+                                surges)
 from pagefeed.plans import answers, compaction, export, ingest, kept_tables, refresh
 from pagefeed.plans.report_store import ReportStore
 from pagefeed.schemas import EVENT_COLUMNS
@@ -449,6 +450,21 @@ def spreading_titles(spark: SparkSession, data_dir: str, length: int = 24, min_d
     return spreading.spreading_titles(general, length, min_domains)
 
 
+def creation_surges(spark: SparkSession, data_dir: str, factor: float = 3, min_pages: int = 5) -> DataFrame:
+    """Hours in which a site gets over ``factor`` times its usual number of new pages, by how many people and bots."""
+    return surges.creation_surges(_general(spark, data_dir), factor, min_pages)
+
+
+def creator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the creators whose first page falls on a day, how many create pages on each later day."""
+    return creators.creator_retention(_general(spark, data_dir))
+
+
+def unflagged_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every creator resembles the flagged bots, to find those that the bot report misses."""
+    return creators.unflagged_bots(_general(spark, data_dir))
+
+
 # Request logs.
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 import pytest
 
 from pagefeed import jobs
-from pagefeed.operators import audits, decode, keyed, lookups, reports, requests, sliding, spreading
+from pagefeed.operators import audits, creators, decode, keyed, lookups, reports, requests, sliding, spreading, surges
 from pagefeed.plans import compaction, ingest, refresh
 from tests.compare import assert_same_rows
 
 CASES = {
     "table_general": keyed.GENERAL_TABLE_SQL,
     "spreading_titles": spreading.SPREADING_TITLES_SQL,
+    "creation_surges": surges.CREATION_SURGES_SQL,
+    "creator_retention": creators.CREATOR_RETENTION_SQL,
     "table_page_domain": keyed.PAGE_DOMAIN_TABLE_SQL,
     "table_pages": keyed.PAGES_TABLE_SQL,
     "table_info_per_date": keyed.INFO_PER_DATE_TABLE_SQL,
