@@ -156,9 +156,5 @@ def plan_mix(df: DataFrame, source: str, size: str, key: list[str], shards: int,
 
 
 def draw_mix(planned: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows of a planned mix, one for each draw, ordered by shard and shuffled inside it.
-
-    A shard may span several tasks, so the number of shards does not bound the work of one task.
-    """
-    return planned.select(*columns, F.explode("draws").alias("_draw")).orderBy(
-        "_draw.shard", "_draw.place").select(*columns)
+    """The ``columns`` of a planned mix, one row for each draw, in no order; ``draws`` tells where each belongs."""
+    return planned.select(*columns, F.explode("draws").alias("_draw")).drop("_draw")
