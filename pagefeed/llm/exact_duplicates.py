@@ -31,6 +31,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     its original text stays, then the smallest id (null last).  Null, empty and blank texts are
     equal to each other.  Rows that repeat both id and text are each returned; of a repeated winner all
     copies are marked as kept.  ``carried`` names expressions over the input to return as well.
+
+    Rows are counted before they are shuffled, and counts are written before rows are joined to them, so that
+    a very common length or text can be split over tasks.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     carried = carried or {}
@@ -40,9 +43,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     prefix = F.xxhash64(F.substring("_text", 1, PREFIX_CHARS))
     slim = written(rows.withColumns({"_length": F.length("_text"), "_prefix": prefix}).drop("_text"), "text-keys")
 
-    lengths = slim.groupBy("_length").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = written(slim.join(lengths, "_length", "left_semi").groupBy("_length", "_prefix")
-                     .agg(F.count("*").alias("n")).where("n > 1").drop("n"), "shared-prefixes")
+    counts = written(slim.groupBy("_length", "_prefix").agg(F.count("*").alias("n")), "prefix-counts")
+    lengths = counts.groupBy("_length").agg(F.sum("n").alias("rows")).where("rows > 1").drop("rows")
+    shared = written(counts.join(lengths, "_length", "left_semi").where("n > 1").drop("n"), "shared-prefixes")
     alone = slim.join(shared, ["_length", "_prefix"], "left_anti").withColumns(
         {"_keep": F.col("_id"), "_size": F.lit(1).cast("long"), "_kept": F.lit(True)})
 
@@ -50,7 +53,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
                    .join(shared, ["_length", "_prefix"], "left_semi")
                    .withColumn("_hash", F.sha2("_text", 256)).drop("_text"), "full-hashes")
     best = F.struct(F.col("_chars"), F.col("_id").isNotNull().alias("named"), (-F.col("_id")).alias("id"))
-    groups = full.groupBy("_hash").agg(F.count("*").alias("_size"), F.max(best).alias("_best"))
+    groups = written(full.groupBy("_hash").agg(F.count("*").alias("_size"), F.max(best).alias("_best")), "equal-texts")
     grouped = full.join(groups, "_hash").withColumns({
         "_keep": -F.col("_best.id"),
         "_kept": F.col("_id").eqNullSafe(-F.col("_best.id")) & (F.col("_chars") == F.col("_best._chars"))})

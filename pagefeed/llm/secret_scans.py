@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagefeed import session
+from pagefeed.llm.storage import written
 
 #: By rule, in order: version, pattern, the group whose length counts and its least length.  A shorter match is
 #: dropped after it has taken its characters.  Patterns of plain runs hold their least length.
@@ -75,11 +76,13 @@ def find_secrets(versions: DataFrame, ledger_path: str, id_column: str = "doc_id
     """The secrets in every row: ``id`` and for each rule an array of ``begin, end`` in code points.
 
     Ends are exclusive.  Matches of one rule don't overlap.  Null and empty texts have none, rows with
-    equal texts have the same, and every input row is returned, also without an id.
+    equal texts have the same, and every input row is returned, also without an id.  Very long texts are scanned whole.
+    The findings are written before they are joined back, so that the rows of a very common text can be split over tasks.
     """
     ledger = update_ledger(versions, ledger_path, id_column, text_column)
     findings = ledger.where(_current(ledger) & (F.size("spans") > 0)).groupBy(F.col("blob").alias("address")).agg(
         *[F.max(F.when(F.col("rule") == rule, F.col("spans"))).alias(rule) for rule in RULES])
+    findings = written(findings, "secret-findings")
     none = F.array().cast("array<struct<begin:int,end:int>>")
     blobs = versions.select(F.col(id_column), F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256).alias("blob"))
     return blobs.join(findings, F.col("blob") == F.col("address"), "left").select(
