@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagefeed.llm.storage import written
-
 #: A line is boilerplate in more than this share of its host's pages, and in this many at least.
 MAX_SHARE = 0.2
 MIN_PAGES = 3
 
-#: Hashes of boilerplate lines that may be broadcast (8 bytes each), and tasks that share a host's pages beyond that.
-MAX_BROADCAST_LINES = 2_000_000
-HOST_PARTS = 32
-
 #: Elements that start a new line of visible text, and those without any.
 HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 BREAKS = r"(?i)</?(?:p|div|li|ul|ol|nav|h[1-6]|br|tr|td|th|table|title|article|section|header|footer|body|html|head)\b[^>]*>"
@@ -38,10 +32,8 @@ def drop_boilerplate(pages: DataFrame, host_column: str, lines_column: str) -> D
 
     A line goes from all pages of a host when more than ``MAX_SHARE`` of the host's pages, and at least
     ``MIN_PAGES``, contain it; repeats inside a page count once.  Pages without a host are one site.
-    Null and empty line lists stay as they are.  Repeated rows count as pages of their own, and a column ``dropped`` of the input is
-    replaced.  Line counts are summed before they are shuffled, and a host's boilerplate is a short list, because
-    only a few lines of a page can pass the share.  Lists that are too many to broadcast are copied to
-    ``HOST_PARTS`` parts of their host, so that the pages of a large host meet them in many tasks.
+    Null and empty line lists stay as they are, and a column ``dropped`` of the input is replaced.  Line counts are summed before they are shuffled,
+    and a host's boilerplate is a short list, because only a few lines of a page can pass the share.
     """
     site = pages.select(F.col(host_column).alias("_host"), F.array_distinct(
         F.transform(lines_column, lambda line: F.xxhash64(line))).alias("_lines"))
@@ -51,14 +43,7 @@ def drop_boilerplate(pages: DataFrame, host_column: str, lines_column: str) -> D
     boilerplate = (counts.join(totals, counts["_host"].eqNullSafe(totals["_host"])).drop(totals["_host"])
                    .where(F.col("_with_line") > MAX_SHARE * F.col("_pages"))
                    .groupBy("_host").agg(F.collect_list("_line").alias("_boilerplate")))
-    boilerplate = written(boilerplate, "boilerplate")
-    same_host = F.col(host_column).eqNullSafe(F.col("_host"))
-    if (boilerplate.agg(F.sum(F.size("_boilerplate") + 1)).first()[0] or 0) <= MAX_BROADCAST_LINES:
-        joined = pages.join(F.broadcast(boilerplate), same_host, "left")
-    else:
-        parts = boilerplate.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-        part = F.pmod(F.xxhash64(lines_column), F.lit(HOST_PARTS)).cast("int")
-        joined = pages.withColumn("_page_part", part).join(parts, same_host & (F.col("_page_part") == F.col("_part")), "left")
+    joined = pages.join(boilerplate, pages[host_column].eqNullSafe(boilerplate["_host"]), "left")
     kept = F.when(F.col("_boilerplate").isNull(), F.col(lines_column)).otherwise(
         F.filter(lines_column, lambda line: ~F.array_contains("_boilerplate", F.xxhash64(line))))
     return (joined.withColumn("_kept", kept)

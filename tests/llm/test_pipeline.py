@@ -59,11 +59,9 @@ def test_no_documents_give_none(spark, docs, empty_stage):
     assert empty_stage(spark, docs.where("false"), "").count() == 0
 
 
-def test_boilerplate_is_the_same_beyond_the_broadcast(spark, monkeypatch):
+def test_boilerplate_goes_from_every_host_and_replaces_a_clashing_column(spark):
     pages = [(at, [None, "a", "b"][at % 3], [f"line {at}", "menu" if at % 2 else "imprint"], at) for at in range(60)]
     df = spark.createDataFrame([*pages, (60, "a", None, 0), (61, "b", [], 0)], "page_id long, host string, lines array<string>, dropped int")
     found = [tuple(row) for row in boilerplate_lines.drop_boilerplate(df, "host", "lines").orderBy("page_id").collect()]
     assert found[:60] == [(at, host, lines[:1], 1) for at, host, lines, _ in pages]
     assert found[60:] == [(60, "a", None, 0), (61, "b", [], 0)]
-    monkeypatch.setattr(boilerplate_lines, "MAX_BROADCAST_LINES", 0)
-    assert [tuple(row) for row in boilerplate_lines.drop_boilerplate(df, "host", "lines").orderBy("page_id").collect()] == found
