@@ -109,3 +109,31 @@ def test_answer_lookup_requests_covers_the_log(spark, sf_dir):
     lookups_in_log = read_api_requests(spark, sf_dir).where(F.col("service") == "lookup")
     assert docs.count() == lookups_in_log.count()
     assert docs.select("request_id").distinct().count() == docs.count()
+
+
+def _requests(spark, bodies):
+    """Requests made up for the test, a second apart in one hour."""
+    rows = [(i, f"2026-05-09 06:30:0{i}", service, body) for i, (service, body) in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id bigint, received_at string, service string, body string")
+    return requests.parse_requests(df.withColumn("received_at", F.to_timestamp("received_at")))
+
+
+def _assert_one_long_document(spark, docs, size):
+    """Both requests have the document of the first, which alone holds it, and the second one's file has it too."""
+    docs = docs.persist()
+    rows = {r.request_id: r for r in docs.collect()}
+    assert len(rows[0].document) > size and rows[1].document is None
+    assert [rows[i].document_request_id for i in (0, 1)] == [0, 0]
+    out = fresh_path(spark, "files")
+    answers.write_named_documents(docs, out)
+    assert [tuple(r) for r in spark.read.text(out).collect()] == [(rows[0].document, "titles")]
+
+
+def test_long_report_documents_stand_once(spark):
+    title = "t" * answers.MAX_REPEATED_BYTES
+    store = ReportStore(spark, fresh_path(spark, "long"))
+    store.write("statistics3", spark.sql(
+        f"""select timestamp'2026-05-08 23:00:00' time_start, timestamp'2026-05-09 05:00:00' time_end,
+        array(named_struct('user_name', 'Made Up', 'user_id', 5L, 'page_count', 1L, 'titles', array('{title}'))) statistics"""))
+    parsed = _requests(spark, [("reports", '{"request_num": 3}'), ("reports", '{"request_num": 3, "file_name": "titles"}')])
+    _assert_one_long_document(spark, answers.report_documents(parsed, store), len(title))
