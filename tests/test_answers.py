@@ -1,7 +1,9 @@
 """Request-log answers equal the single-question jobs run for each request on its own."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,6 +131,17 @@ def _assert_one_long_document(spark, docs, size):
     assert [tuple(r) for r in spark.read.text(out).collect()] == [(rows[0].document, "titles")]
 
 
+def test_long_lookup_documents_stand_once(spark):
+    title = "t" * answers.MAX_REPEATED_BYTES
+    log = spark.createDataFrame(
+        [(1, "2026-05-09 00:10:00", "a.example", 1, title, 5, "Made Up", False)],
+        "seq bigint, review_date string, domain string, page_id bigint, page_title string, user_id bigint, "
+        "user_text string, user_is_bot boolean").withColumn("review_date", F.to_timestamp("review_date"))
+    parsed = _requests(spark, [("lookup", '{"request_num": 2, "user_id": 5}'),
+                               ("lookup", '{"request_num": 2, "user_id": 5, "file_name": "titles"}')])
+    _assert_one_long_document(spark, answers.lookup_documents(parsed, log), len(title))
+
+
 def test_long_report_documents_stand_once(spark):
     title = "t" * answers.MAX_REPEATED_BYTES
     store = ReportStore(spark, fresh_path(spark, "long"))
@@ -137,3 +150,12 @@ def test_long_report_documents_stand_once(spark):
         array(named_struct('user_name', 'Made Up', 'user_id', 5L, 'page_count', 1L, 'titles', array('{title}'))) statistics"""))
     parsed = _requests(spark, [("reports", '{"request_num": 3}'), ("reports", '{"request_num": 3, "file_name": "titles"}')])
     _assert_one_long_document(spark, answers.report_documents(parsed, store), len(title))
+
+
+def test_long_documents_are_written_in_small_row_groups(spark, tmp_path):
+    texts = "case when id < 100 then 'short' else array_join(transform(sequence(1, 1000), x -> sha2(concat(id, '-', x), 256)), '') end"
+    answers.write_documents(spark.range(0, 900, 1, 1).selectExpr("id", f"{texts} as document"), str(tmp_path / "documents"))
+    file, = Path(tmp_path / "documents").glob("*.parquet")
+    groups = pq.ParquetFile(file).metadata
+    sizes = [groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)]
+    assert len(sizes) > 2 and max(sizes) < 3 * answers.DOCUMENT_GROUP_BYTES
