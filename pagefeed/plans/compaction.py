@@ -78,6 +78,26 @@ def recompact(path: str, increment: DataFrame) -> None:
     # in the shared folder first, so a lost executor never re-reads half-written files.
     rewrite = (merged.join(broadcast_if_bounded(affected, MAX_BROADCAST_DATES), DATE_COLUMN, "left_semi")
                .select(*merged.columns).checkpoint())
+    _overwrite_dates(rewrite, affected, path)
+
+
+def replace_rows(path: str, rows: DataFrame, affected: DataFrame) -> None:
+    """Put ``rows``, one for each key, into the date-partitioned table at ``path`` in place of those with the same keys.
+
+    ``affected`` holds the dates that gain or lose a row; only these are read and rewritten.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    key = TABLE_KEYS["general"]
+    affected = affected.select(DATE_COLUMN).distinct().checkpoint()
+    old = spark.read.parquet(path).join(broadcast_if_bounded(affected, MAX_BROADCAST_DATES), DATE_COLUMN, "left_semi")
+    keep = old.join(broadcast_if_bounded(rows.select(*key), MAX_BROADCAST_KEYS), key, "left_anti")
+    rows = with_event_date(rows)
+    _overwrite_dates(keep.select(*rows.columns).unionByName(rows).checkpoint(), affected, path)
+
+
+def _overwrite_dates(rewrite: DataFrame, affected: DataFrame, path: str) -> None:
+    spark = rewrite.sparkSession
     _write_dates(rewrite, path, dynamic=True)
     # A date without rows is not part of that write, so it is overwritten on its own, by nothing.
     nothing = spark.createDataFrame([], rewrite.drop(DATE_COLUMN).schema)

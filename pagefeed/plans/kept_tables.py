@@ -93,5 +93,6 @@ def _merge_general(root: str, landed: DataFrame) -> DataFrame:
     before = kept.groupBy(F.col(compaction.DATE_COLUMN).cast("string").alias("part")).agg(F.count("*").alias("rows_before"))
     report = stored(_counted(changes, before, "general"), "changes")
     if not winners.isEmpty():
-        compaction.recompact(f"{root}/general", winners.select(*EVENT_COLUMNS))
+        dates = changes.select(F.col("part").cast("date").alias(compaction.DATE_COLUMN))
+        compaction.replace_rows(f"{root}/general", winners.select(*EVENT_COLUMNS), dates)
     return report

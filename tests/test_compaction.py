@@ -58,3 +58,18 @@ def test_increment_merge_is_exact_and_replayable(spark, data_root):
     merged = compaction.merge_into(existing, increment)
     assert _rows(merged) == _rows(keyed.general_table(log))
     assert _rows(compaction.merge_into(merged, increment)) == _rows(merged)
+
+
+def test_replaced_rows_leave_their_old_date_and_other_dates_alone(spark):
+    first = _log(spark, [_w(1, 4, "en", 1, "A"), _w(2, 5, "en", 2, "B"), _w(3, 6, "de", 1, "C"), _w(4, 4, "fr", 1, "D")])
+    path = fresh_path(spark, "dates")
+    compaction.compact_by_date(keyed.general_table(first), path)
+    untouched = sorted(file for file in spark.read.parquet(path).inputFiles() if "event_date=2026-05-06" in file)
+
+    # Page (en, 2) moves from May 5, which becomes empty, to May 4.
+    moved = _log(spark, [_w(5, 4, "en", 2, "B2")])
+    dates = spark.createDataFrame([(dt.date(2026, 5, 4),), (dt.date(2026, 5, 5),)], "event_date date")
+    compaction.replace_rows(path, moved, dates)
+    table = spark.read.parquet(path)
+    assert _rows(table) == _rows(keyed.general_table(first.unionByName(moved)))
+    assert sorted(file for file in table.inputFiles() if "event_date=2026-05-06" in file) == untouched
