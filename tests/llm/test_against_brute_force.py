@@ -172,3 +172,12 @@ def test_long_texts_are_learned_from_within_a_bound(spark, monkeypatch):
     docs = spark.createDataFrame([(at, "word " * 200) for at in range(100)], "doc_id long, text string")
     toxicity.train(docs, docs.select("doc_id", F.lit(1).alias("toxic")))
     assert set(seen[0]) == {1000} and 5 <= len(seen[0]) <= 40
+
+
+def test_changed_copies_are_first_compared_with_their_original(spark):
+    """The original has no shingles of its own, so more of it is as common as the shingles that all copies share."""
+    original = 7
+    entries = [(key, key, 100, token, (100 if key == original else 90 - key) - token) for key in range(1, 13) for token in range(3)]
+    found = similarity_join._pairs_with_one(
+        spark.createDataFrame(entries, "set long, group long, n int, token long, rest int"), 0)
+    assert {tuple(row) for row in found.collect()} == {(key, original) for key in range(1, 13) if key != original}
