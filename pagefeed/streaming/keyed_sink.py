@@ -96,6 +96,14 @@ def current_writes(spark: SparkSession, root: str, table: str, before: int | Non
     return base.unionByName(parts)
 
 
+def is_resolved(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether the current writes of ``table`` have one row per key already, as a single base or part has."""
+    through = latest_base(spark, root, table)
+    batches = [int(name.split("=", 1)[1]) for name in list_names(spark, f"{root}/{table}") if name.startswith(f"{BATCH_COLUMN}=")]
+    later = [batch for batch in batches if through is None or batch > through]
+    return len(later) + (through is not None) <= 1
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The current keyed ``table``: the compacted base and later parts resolved by last write
     wins."""

@@ -5,7 +5,8 @@ are then refreshed for every hour since the last refresh, up to the stream's eve
 latest event time seen), and again for hours that the batch wrote late events into.  So no hour is
 left out, however the log is cut into batches, and a replayed batch gives the same store.  Only
 the keys written in the refreshed period are resolved.  Events outside the period ``first`` to ``last`` never
-move the clock, so one wrong event time cannot start years of refreshes.
+move the clock, so one wrong event time cannot start years of refreshes.  While general is a single part or base, its rows
+are the last writes already and are read as they are.
 """
 
 from __future__ import annotations
@@ -66,7 +67,11 @@ class RefreshingWriter:
         first = max(first, self.first)
         if first > last:
             return
-        general = general_between(parts, ts_lit(ReportWindow.at(first).lo), ts_lit(ReportWindow.at(last).hi))
+        period = ts_lit(ReportWindow.at(first).lo), ts_lit(ReportWindow.at(last).hi)
+        if keyed_sink.is_resolved(rows.sparkSession, self.root, "general"):
+            general = parts.where(F.col("review_date").between(*period))
+        else:
+            general = general_between(parts, *period)
         general = general.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             backfill_reports(general, first, last, self.store)

@@ -175,6 +175,29 @@ def test_stream_refresh_matches_a_batch_refresh_at_the_event_clock(spark, data_r
     assert {b - a for a, b in zip(hours[0], hours[0][1:])} == {HOUR}
 
 
+def test_reports_of_a_first_batch_read_its_part_without_resolving_it_again(spark, data_root, monkeypatch):
+    from pagefeed.plans import refresh
+    from pagefeed.plans.report_store import ReportStore
+    from pagefeed.streaming import keyed_sink, refresh_stream
+
+    log = read_page_creations(spark, f"{data_root}/odd")
+    base = fresh_path(spark, "first-batch")
+    land(log, f"{base}/landing")
+    monkeypatch.setattr(refresh_stream, "general_between", None)
+    period = "2026-05-04 07:00:00", "2026-05-08 07:00:00"
+    streamed, batch = (ReportStore(spark, f"{base}/{name}") for name in ("streamed", "batch"))
+    assert _run(refresh_stream.start_stream_refresh(
+        spark, f"{base}/landing", f"{base}/tables", streamed, f"{base}/cp", *period)) is None
+    general = keyed.general_table(log)
+    refresh.backfill_reports(general, streamed.read("statistics3").agg(F.min("time_end") + F.expr("INTERVAL 1 HOUR")).first()[0],
+                             streamed.read("statistics3").agg(F.max("time_end") + F.expr("INTERVAL 1 HOUR")).first()[0], batch)
+    for table in ("statistics1", "statistics2", "statistics3"):
+        assert streamed.read(table).count() and _rows(streamed.read(table)) == _rows(batch.read(table))
+    assert keyed_sink.is_resolved(spark, f"{base}/tables", "general")
+    keyed_sink.write_part(general.limit(1), f"{base}/tables", "general", 1)
+    assert not keyed_sink.is_resolved(spark, f"{base}/tables", "general")
+
+
 def test_compaction_between_runs_keeps_the_tables(spark, lines, batch_tables):
     base = fresh_path(spark, "compact")
     chunks = seq_chunks(lines, 4)
