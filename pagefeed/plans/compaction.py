@@ -84,24 +84,36 @@ def recompact(path: str, increment: DataFrame) -> None:
 def replace_rows(path: str, rows: DataFrame, affected: DataFrame) -> None:
     """Put ``rows``, one for each key, into the date-partitioned table at ``path`` in place of those with the same keys.
 
-    ``affected`` holds the dates that gain or lose a row; only these are read and rewritten.
+    ``affected`` holds the dates that gain or lose a row; only these are read and rewritten.  Their old files are
+    replaced when all tasks of the write have ended, so it can read them without a copy.
     """
     spark = rows.sparkSession
-    shared_dir(spark)
     key = TABLE_KEYS["general"]
-    affected = affected.select(DATE_COLUMN).distinct().checkpoint()
-    old = spark.read.parquet(path).join(broadcast_if_bounded(affected, MAX_BROADCAST_DATES), DATE_COLUMN, "left_semi")
-    keep = old.join(broadcast_if_bounded(rows.select(*key), MAX_BROADCAST_KEYS), key, "left_anti")
+    day = F.col(DATE_COLUMN).cast("string")
+    # At most one name per day, which lets the scan skip the folders of other dates.
+    dates = _names(affected.select(day))
+    keys = broadcast_if_bounded(rows.select(*key), MAX_BROADCAST_KEYS)
+    keep = read_by_date(spark, path).where(day.isin(dates)).join(keys, key, "left_anti")
     rows = with_event_date(rows)
-    _overwrite_dates(keep.select(*rows.columns).unionByName(rows).checkpoint(), affected, path)
+    unfilled = set(dates) - set(_names(rows.select(day)))
+    emptied = unfilled - set(_names(keep.where(day.isin(list(unfilled))).select(day))) if unfilled else set()
+    _write_dates(keep.select(*rows.columns).unionByName(rows), path, dynamic=True)
+    _empty_dates(rows, emptied, path)
+
+
+def _names(dates: DataFrame) -> list[str]:
+    return [date for date, in dates.distinct().collect()]
 
 
 def _overwrite_dates(rewrite: DataFrame, affected: DataFrame, path: str) -> None:
-    spark = rewrite.sparkSession
     _write_dates(rewrite, path, dynamic=True)
-    # A date without rows is not part of that write, so it is overwritten on its own, by nothing.
-    nothing = spark.createDataFrame([], rewrite.drop(DATE_COLUMN).schema)
-    for date, in affected.join(rewrite, DATE_COLUMN, "left_anti").collect():
+    _empty_dates(rewrite, [date for date, in affected.join(rewrite, DATE_COLUMN, "left_anti").collect()], path)
+
+
+def _empty_dates(table: DataFrame, dates, path: str) -> None:
+    # A date without rows is not part of a dynamic overwrite, so it is overwritten on its own, by nothing.
+    nothing = table.sparkSession.createDataFrame([], table.drop(DATE_COLUMN).schema)
+    for date in dates:
         nothing.write.mode("overwrite").parquet(f"{path}/{DATE_COLUMN}={date}")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +42,19 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}/version={_versions(spark, root, table)[-1]}").select(*TABLE_COLUMNS[table])
 
 
-def _winners(kept: DataFrame, incoming: DataFrame, table: str, *old: str) -> DataFrame:
-    """The incoming rows that are new or newer than the kept row of their key, with the kept row's ``seq`` and ``old`` columns."""
+def _winners(kept: DataFrame, landed: DataFrame, table: str, *old: str) -> DataFrame:
+    """The last landed row of each key that is new or newer than the kept one, with the kept row's ``seq`` and ``old`` columns.
+
+    The landed rows are resolved once, as their keys are counted and sent to the kept table before both are joined.
+    """
     key = TABLE_KEYS[table]
-    keys = broadcast_if_bounded(incoming.select(*key), MAX_BROADCAST_KEYS)
-    known = kept.join(keys, key, "left_semi").select(*key, F.col("seq").alias("old_seq"), *[F.col(x).alias(f"old_{x}") for x in old])
-    return incoming.join(known, key, "left").where("old_seq is null or seq > old_seq")
+    incoming = keyed_table(landed, table).persist(StorageLevel.DISK_ONLY)
+    try:
+        keys = broadcast_if_bounded(incoming.select(*key), MAX_BROADCAST_KEYS)
+        known = kept.join(keys, key, "left_semi").select(*key, F.col("seq").alias("old_seq"), *[F.col(x).alias(f"old_{x}") for x in old])
+        return stored(incoming.join(known, key, "left").where("old_seq is null or seq > old_seq"), table)
+    finally:
+        incoming.unpersist()
 
 
 def _counted(changes: DataFrame, before: DataFrame, table: str) -> DataFrame:
@@ -72,7 +80,7 @@ def merge(root: str, landed: DataFrame) -> DataFrame:
     reports = []
     for table in WHOLE_TABLES:
         kept = read(spark, root, table)
-        winners = stored(_winners(kept, keyed_table(landed, table), table), table)
+        winners = _winners(kept, landed, table)
         changes = winners.select(F.lit("all").alias("part"), _flag(F.col("old_seq").isNull()).alias("added"), F.lit(0).alias("removed"),
                                  _flag(F.col("old_seq").isNotNull()).alias("replaced"))
         reports.append(stored(_counted(changes, kept.agg(F.count("*").alias("rows_before"), F.lit("all").alias("part")), table), "changes"))
@@ -85,14 +93,15 @@ def merge(root: str, landed: DataFrame) -> DataFrame:
 
 def _merge_general(root: str, landed: DataFrame) -> DataFrame:
     kept = read(landed.sparkSession, root, "general")
-    winners = stored(_winners(kept, keyed_table(landed, "general"), "general", "review_date"), "general")
+    winners = _winners(kept, landed, "general", "review_date")
     date, old = F.to_date("review_date").cast("string"), F.to_date("old_review_date").cast("string")
     stays = old.eqNullSafe(date)
-    changes = winners.select(date.alias("part"), _flag(~stays).alias("added"), F.lit(0).alias("removed"), _flag(stays).alias("replaced")).union(
-        winners.where(old.isNotNull() & ~stays).select(old.alias("part"), F.lit(0), F.lit(1), F.lit(0)))
+    comes = F.struct(date.alias("part"), _flag(~stays).alias("added"), F.lit(0).alias("removed"), _flag(stays).alias("replaced"))
+    leaves = F.when(old.isNotNull() & ~stays, F.struct(old.alias("part"), F.lit(0).alias("added"), F.lit(1).alias("removed"), F.lit(0).alias("replaced")))
+    changes = winners.select(F.inline(F.array_compact(F.array(comes, leaves))))
     before = kept.groupBy(F.col(compaction.DATE_COLUMN).cast("string").alias("part")).agg(F.count("*").alias("rows_before"))
     report = stored(_counted(changes, before, "general"), "changes")
     if not winners.isEmpty():
-        dates = changes.select(F.col("part").cast("date").alias(compaction.DATE_COLUMN))
+        dates = report.select(F.col("part").cast("date").alias(compaction.DATE_COLUMN))
         compaction.replace_rows(f"{root}/general", winners.select(*EVENT_COLUMNS), dates)
     return report

@@ -1,11 +1,13 @@
 """Kept tables: merged rows give the tables of the whole log, changes are reported, lookups read them."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from pagefeed import jobs
 from pagefeed.operators import keyed
 from pagefeed.plans import kept_tables
-from pagefeed.schemas import TABLE_KEYS, TABLE_ORDER
+from pagefeed.schemas import PAGE_CREATIONS, TABLE_KEYS, TABLE_ORDER
 from pagefeed.session import fresh_path
 from pagefeed.sources.tables import read_page_creations
 
@@ -56,3 +58,29 @@ def test_no_landed_rows_change_nothing(spark, data_root):
     root = fresh_path(spark, "kept")
     kept_tables.build(log, root)
     assert kept_tables.merge(root, log.limit(0)).count() == 0
+
+
+def test_landed_rows_are_read_once_for_each_table(spark):
+    # Made-up writes: a page that moves to another day and leaves its old one empty, a repeated row, a row without a
+    # title, one without a key and a new page.
+    def write(seq, day, domain, page_id, title):
+        return seq, dt.datetime(2026, 5, day, 12), domain, page_id, title, 1, "u1", False
+
+    early = spark.createDataFrame([write(1, 4, "en", 1, "A"), write(2, 5, "en", 2, "B"), write(3, 6, "de", 1, "C")], PAGE_CREATIONS)
+    rows = [write(4, 4, "en", 2, "B2"), write(4, 4, "en", 2, "B2"), write(5, 6, "de", 1, None), write(6, 6, None, None, "D"), write(7, 7, "fr", 3, "")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    late = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), PAGE_CREATIONS)
+    root = fresh_path(spark, "kept")
+    kept_tables.build(early, root)
+    changes = kept_tables.merge(root, late)
+    assert read.value == len(rows) * len(TABLE_ORDER)
+    assert set(map(tuple, changes.where("table_name = 'general'").collect())) == {
+        ("general", "2026-05-04", 1, 1, 0, 0, 2), ("general", "2026-05-05", 1, 0, 1, 0, 0), ("general", "2026-05-07", 0, 1, 0, 0, 1)}
+    for table in TABLE_ORDER:
+        whole = keyed.keyed_table(early.union(late), table)
+        assert _rows(kept_tables.read(spark, root, table).select(whole.columns)) == _rows(whole)
