spreading_titles: sweep the spans of a title in one pass

Symptom: the best span of every title was worked out twice, each time from several reads of general and a join of the sweep with its own sums.
Evidence: on 1.8 million log rows the job read 18,369,624 rows, shuffled 471 MB and took 1402 task seconds a GB; one table of 1.66 million rows was scanned ten times.
Fix: each page gives its steps and its span in one pass over the table. A stretch of time is reduced to its sum and its best span before earlier stretches are added, which needs no join. The common titles and the best spans are written once, as they are counted before they are joined.
Effect: at 1 GB of input CPU 1195 -> 715 s, shuffle 5.23 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.29 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 352 -> 302 MB; at 6 GB of input CPU 6932 -> 2455 s, shuffle 32.63 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 7.85 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 1502 -> 1880 MB; with hot keys, at 1 GB of input CPU 1269 -> 718 s, shuffle 5.26 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.28 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 352 -> 302 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagefeed.operators.keyed import GENERAL_TABLE_SQL
-from pagefeed.session import broadcast_if_bounded
+from pagefeed.session import broadcast_if_bounded, stored
 
 #: Stretches of time, in lengths of a span, that one task sweeps for a title.
 SWEPT_SPANS = 64
@@ -19,32 +19,34 @@ def spreading_titles(general: DataFrame, length_hours: int = 24, min_domains: in
     Every page opens a span of ``length_hours`` from its own creation, the end excluded.  A domain is in the spans that
     open up to ``length_hours`` before one of its pages, so each run of a domain's pages adds one when it
     comes into reach and takes one away when it is over, and a running sum counts distinct domains for all spans at
-    once.  The sum is carried over from one stretch of time to the next, so a very common title is swept by many
-    tasks.  ``general`` is read several times, so it should be a written table.
+    once.  Each stretch of time is swept on its own and gets the sum of the earlier ones added, so a very common title is
+    swept by many tasks.  ``general`` is read several times, so it should be a written table.  The titles in enough domains
+    and the best spans are written once, as they are counted before they are joined.
     """
     length = length_hours * 3_600_000_000
     common = general.groupBy("page_title").agg(F.count_distinct("domain").alias("domains")).where(F.col("domains") >= min_domains)
-    common = broadcast_if_bounded(common.select("page_title"), MAX_BROADCAST_TITLES)
+    common = broadcast_if_bounded(stored(common.select("page_title"), "common-titles"), MAX_BROADCAST_TITLES)
     at = F.unix_micros("review_date")
     pages = general.join(common, "page_title", "left_semi").select("page_title", "domain", at.alias("at")).distinct()
 
     by_domain = Window.partitionBy("page_title", "domain").orderBy("at")
     runs = pages.withColumns({"before": F.lag("at").over(by_domain), "after": F.lead("at").over(by_domain)})
-    opens = runs.where(F.col("before").isNull() | (F.col("at") - F.col("before") >= length))
-    closes = runs.where(F.col("after").isNull() | (F.col("after") - F.col("at") >= length))
-    steps = (opens.select("page_title", (F.col("at") - length + 1).alias("at"), F.lit(1).alias("step"), F.lit(False).alias("span"))
-             .union(closes.select("page_title", (F.col("at") + 1).alias("at"), F.lit(-1).alias("step"), F.lit(False).alias("span")))
-             .union(pages.select("page_title", "at").distinct().select("page_title", "at", F.lit(0).alias("step"), F.lit(True).alias("span")))
+    opens = F.col("before").isNull() | (F.col("at") - F.col("before") >= length)
+    closes = F.col("after").isNull() | (F.col("after") - F.col("at") >= length)
+    steps = (runs.select("page_title", F.stack(F.lit(3), "at", F.lit(0), F.lit(True),
+                                               F.col("at") - length + 1, opens.cast("int"), F.lit(False),
+                                               F.col("at") + 1, -closes.cast("int"), F.lit(False)).alias("at", "step", "span"))
+             .where("span or step != 0").groupBy("page_title", "at").agg(F.sum("step").alias("step"), F.bool_or("span").alias("span"))
              .withColumn("stretch", F.floor(F.col("at") / (SWEPT_SPANS * length))))
+    within = Window.partitionBy("page_title", "stretch").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    stretches = (steps.withColumn("domains", F.sum("step").over(within)).groupBy("page_title", "stretch")
+                 .agg(F.sum("step").alias("step"), F.max(F.when(F.col("span"), F.struct("domains", (-F.col("at")).alias("back")))).alias("best")))
     earlier = Window.partitionBy("page_title").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (steps.groupBy("page_title", "stretch").agg(F.sum("step").alias("step"))
-               .select("page_title", "stretch", F.coalesce(F.sum("step").over(earlier), F.lit(0)).alias("carried")))
-    within = Window.partitionBy("page_title", "stretch").orderBy("at", "span").rowsBetween(Window.unboundedPreceding, 0)
-    spans = (steps.withColumn("domains", F.sum("step").over(within)).where("span").join(carried, ["page_title", "stretch"])
-             .withColumn("domain_count", F.col("domains") + F.col("carried")))
-    best = (spans.groupBy("page_title").agg(F.max(F.struct("domain_count", (-F.col("at")).alias("back"))).alias("best"))
+    best = (stretches.withColumn("carried", F.coalesce(F.sum("step").over(earlier), F.lit(0))).where("best is not null")
+            .groupBy("page_title").agg(F.max(F.struct((F.col("best.domains") + F.col("carried")).alias("domain_count"), "best.back")).alias("best"))
             .select("page_title", F.col("best.domain_count").alias("domain_count"), (-F.col("best.back")).alias("start"))
             .where(F.col("domain_count") >= min_domains))
+    best = stored(best, "best-spans")
     return (general.join(broadcast_if_bounded(best, MAX_BROADCAST_TITLES), "page_title")
             .where((at >= F.col("start")) & (at < F.col("start") + length))
             .groupBy("page_title", "start", "domain_count")
