run_feed_service: work out hourly counts and top creators of all runs once

Symptom: refreshing the hours that a batch reaches worked out the same results several times: the pages of the period three times, the counts per run twice and the ranked creators up to three times.
Evidence: on 0.65 million feed lines the lines themselves were read once, but the refresh had 64 exchanges in its plans, shuffled 98 MB and took 0.10 GB of disk.
Fix: the keys of the period's pages are kept on local disk while the refresh uses them, the last run of an hour is found by a window instead of a join of the counts with themselves, and the ranked creators (twenty a run at most) are written once. The sliding reports, the backfill and the restatements share this code.
Effect: at 1 GB of input CPU 1030 -> 863 s, shuffle 1.13 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 4.26 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 2536 -> 2141 s, shuffle 5.20 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 36.81 -> 25.49 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1042 -> 974 s, shuffle 0.97 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.77 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pagefeed.functions.time import HOUR, floor_hour, hour_start, plus_hours, ts_lit
 from pagefeed.operators.keyed import GENERAL_TABLE_SQL
 from pagefeed.operators.reports import TOP_K, rows_between
+from pagefeed.session import stored
 
 WINDOW_HOURS = 6
 LAG_HOURS = 1
@@ -84,7 +85,8 @@ def sliding_top_creators(general: DataFrame, first, last, k: int = TOP_K) -> Dat
 
     Ranking is a ``row_number`` per run hour with a ``rank <= k`` filter, which Spark turns into
     a partial per-partition limit before the shuffle.  Titles are then gathered only for the
-    ranked (run, user) pairs: at most ``k`` per run, a bound known from the parameters.
+    ranked (run, user) pairs: at most ``k`` per run, a bound known from the parameters.  The pairs
+    are written once, as they are joined three times.
     """
     rows = _with_hour_bucket(_covering_rows(general, first, last))
     partials = rows.groupBy("user_id", "hour", "on_hour", *_span(general)).agg(
@@ -93,7 +95,7 @@ def sliding_top_creators(general: DataFrame, first, last, k: int = TOP_K) -> Dat
                .groupBy("run_hour", "user_id")
                .agg(F.sum("n").alias("pages_created"), F.min("name").alias("user_name")))
     order = Window.partitionBy("run_hour").orderBy(F.desc("pages_created"), F.asc("user_id"))
-    ranked = per_run.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = stored(per_run.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "ranked-creators")
 
     # ``ranked`` holds at most k rows per run: broadcast it when that bound is small.
     small = k * run_count(first, last) <= MAX_BROADCAST_ROWS
@@ -138,9 +140,9 @@ def _known_hourly_counts(general: DataFrame, first, last) -> DataFrame:
     partials = (_with_hour_bucket(_covering_rows(general, first, last))
                 .groupBy("hour", "on_hour", "domain", *KNOWN_SPAN).agg(F.count(F.lit(1)).alias("n")))
     per_run = _fan_out(partials, first, last).groupBy("run_hour", "hour", "domain").agg(F.sum("n").alias("page_count"))
-    # At most one row per hour of the period.
-    final = F.broadcast(per_run.groupBy("hour").agg(F.max("run_hour").alias("run_hour")))
-    return per_run.join(final, ["run_hour", "hour"]).select(
+    # An hour has at most seven rows per domain here, one for each run whose window holds it.
+    final = F.max("run_hour").over(Window.partitionBy("hour"))
+    return per_run.withColumn("final", final).where("run_hour = final").select(
         F.col("hour").alias("time_start"), plus_hours(F.col("hour"), 1).alias("time_end"), "domain", "page_count")
 
 

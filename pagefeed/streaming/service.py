@@ -55,12 +55,17 @@ class ServiceBatchWriter(FeedBatchWriter):
         before = keyed_sink.current_writes(arrived.sparkSession, self.root, "general", before=batch_id)
         writes = before.select(*EVENT_COLUMNS).unionByName(arrived)
         period = F.col("review_date").between(ts_lit(ReportWindow.at(runs[0][0]).lo), ts_lit(ReportWindow.at(runs[-1][0]).hi))
-        pages = broadcast_if_bounded(writes.where(period).select(*TABLE_KEYS["general"]).distinct(), MAX_BROADCAST_KEYS)
-        known = general_as_known(writes.join(pages, TABLE_KEYS["general"], "left_semi"), runs).persist(StorageLevel.MEMORY_AND_DISK)
+        # The pages are counted and then select the writes twice, so their keys are picked once.
+        pages = writes.where(period).select(*TABLE_KEYS["general"]).distinct().persist(StorageLevel.DISK_ONLY)
         try:
-            backfill_reports(known, runs[0][0], runs[-1][0], self.store)
+            wanted = writes.join(broadcast_if_bounded(pages, MAX_BROADCAST_KEYS), TABLE_KEYS["general"], "left_semi")
+            known = general_as_known(wanted, runs).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                backfill_reports(known, runs[0][0], runs[-1][0], self.store)
+            finally:
+                known.unpersist()
         finally:
-            known.unpersist()
+            pages.unpersist()
 
 
 def start_feed_service(spark: SparkSession, source: str, root: str, store: ReportStore, checkpoint: str, first, last,

@@ -1,11 +1,14 @@
 """Reports from what had arrived at each hour, against one refresh per hour over the log up to its line."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from pagefeed import jobs
 from pagefeed.functions.time import HOUR, to_utc
-from pagefeed.operators import as_known, decode, keyed
+from pagefeed.operators import as_known, decode, keyed, sliding
+from pagefeed.operators.sliding import KNOWN_SPAN
 from pagefeed.plans import refresh
 from pagefeed.plans.report_store import ReportStore
 from pagefeed.session import fresh_path
@@ -71,3 +74,31 @@ def test_a_page_is_known_as_its_last_write_before_each_run(spark, cuts, spans):
     found = [((a - int(start.timestamp())) // 3600, (b - int(start.timestamp())) // 3600, title)
              for a, b, title in known.select(*hour, "page_title").orderBy("known_from").collect()]
     assert found == spans
+
+
+def test_reports_of_many_runs_read_few_times(spark):
+    start = dt.datetime(2026, 5, 4, 7)
+
+    def page(minutes, domain, title, user_id, known_from, known_to):
+        return (start + dt.timedelta(minutes=minutes), domain, title, user_id, f"u{user_id}", False,
+                start + known_from * HOUR, start + known_to * HOUR)
+
+    # The second page is replaced before the last run of its hour, the third lies on the hour, the fourth came too late for most runs.
+    rows = [page(5, "en", "A", 1, 0, 12), page(10, "de", "B", 1, 0, 4), page(60, "en", "", 2, 0, 12), page(6, "fr", "C", 2, 7, 12)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    general = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted),
+                                    "review_date timestamp, domain string, page_title string, user_id bigint, user_text string, "
+                                    f"user_is_bot boolean, {KNOWN_SPAN[0]} timestamp, {KNOWN_SPAN[1]} timestamp")
+    first, last = start, start + 12 * HOUR
+    counts = sliding.backfill_hourly_counts(general, first, last).collect()
+    assert sorted((row.time_start, row.domain, row.page_count) for row in counts) == [
+        (start, "en", 1), (start, "fr", 1), (start + HOUR, "en", 1)]
+    assert read.value == len(rows)
+    top = sliding.sliding_top_creators(general, first, last).where(F.col("time_end") == F.lit(start + HOUR)).collect()
+    assert sorted((row["rank"], row.user_id, row.pages_created, row.titles) for row in top) == [(1, 1, 2, ["A", "B"]), (2, 2, 1, [""])]
+    assert read.value == 3 * len(rows)
